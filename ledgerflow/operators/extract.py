@@ -203,7 +203,9 @@ def fee_candidates(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTyp
     return t.withColumn("charged", charged_fee(F.col("rule"), F.col("gas_wanted"), F.col("declared"), rules))
 
 
-def _fee_ok(c: DataFrame) -> Column:
+def fee_row_ok() -> Column:
+    """Whether a fee candidate can be stored: its needed message fee and its
+    charged fee are both known."""
     return ~(F.col("needed") & F.col("msg_fee").isNull()) & F.col("charged").isNotNull()
 
 
@@ -214,7 +216,7 @@ def fees(txs: DataFrame, blocks: DataFrame, rules: FeeRules = FeeRules(), types:
     and reported by `fee_rejects`.
     """
     c = fee_candidates(txs, rules, types)
-    rows = c.where(_fee_ok(c)).select(
+    rows = c.where(fee_row_ok()).select(
         "tx_hash", "block_height",
         F.col("charged").cast("string").alias("fee"),
         "fee_denom", F.col("payer").alias("sender"),
@@ -225,7 +227,7 @@ def fees(txs: DataFrame, blocks: DataFrame, rules: FeeRules = FeeRules(), types:
 def fee_rejects(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes = EventTypes()) -> DataFrame:
     """Transactions that cannot get a fee row, with the reason."""
     c = fee_candidates(txs, rules, types)
-    return c.where(~_fee_ok(c)).select(
+    return c.where(~fee_row_ok()).select(
         F.lit("fees").alias("source"), "tx_hash", "block_height",
         F.lit(None).cast("int").alias("event_index"),
         F.when(F.col("needed") & F.col("msg_fee").isNull(), F.lit("unreadable_msg_fee"))
