@@ -47,6 +47,24 @@ def global_row_number(
     return numbered.drop("_bucket", "_offset")
 
 
+def ordered_positions(df: DataFrame, order_by: Sequence[Column], out: str = "position") -> DataFrame:
+    """Positions 1, 2, ... in `order_by` order for any ordering.
+
+    The rows are range-partitioned and sorted by Spark (checkpointed, so the
+    partitioning is fixed), each partition's row count gives its starting
+    offset through a running sum over the small per-partition table, and a
+    row's position is its partition's offset plus its index inside it.
+    """
+    ordered = df.orderBy(*order_by).withColumn("_pid", F.spark_partition_id()) \
+        .withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return ordered.join(F.broadcast(offsets), "_pid").withColumn(
+        out, (F.col("_offset") + local + 1).cast("long")).drop("_pid", "_mid", "_offset")
+
+
 def chunk_by_count(
     df: DataFrame,
     order_by: Sequence[str],
@@ -150,6 +168,6 @@ def ingest_progress(blocks: DataFrame, every: int = 100, name: str = "last_known
 
 
 __all__ = [
-    "global_row_number", "chunk_by_count", "sliding_count_windows", "non_empty_blocks",
+    "global_row_number", "ordered_positions", "chunk_by_count", "sliding_count_windows", "non_empty_blocks",
     "batch_of_height", "batches", "batch_manifest", "ingest_progress", "DEC",
 ]

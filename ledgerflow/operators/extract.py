@@ -155,21 +155,23 @@ def family_table(
 
 # ------------------------------------------------------------ coin transfers
 
-def coin_transfer_rows(txs: DataFrame, split: str = "leading") -> DataFrame:
+def coin_transfer_rows(txs: DataFrame, split: str = "leading", extra: Sequence[str] = ()) -> DataFrame:
     """Extracted coin transfer rows before block times and hashes: one per
-    coin of each `transfer` event of a successful transaction."""
-    ev = explode_events(txs, lambda t: t == F.lit("transfer"), success_only=True)
+    coin of each `transfer` event of a successful transaction.  `extra`
+    transaction columns are carried along."""
+    ev = explode_events(txs, lambda t: t == F.lit("transfer"), success_only=True,
+                        tx_cols=("tx_hash", "block_height", *extra))
     ev = ev.where(has_attr("attributes", "amount")).withColumn("attributes", clean_attributes("attributes"))
     attrs = F.col("attributes")
     rows = ev.select(
-        "tx_hash", "block_height", "event_index",
+        "tx_hash", "block_height", *extra, "event_index",
         F.lit("transfer").alias("event_type"),
         attr_last(attrs, "recipient").alias("recipient"),
         attr_last(attrs, "sender").alias("sender"),
         F.explode(coin_items(attr_last(attrs, "amount"))).alias("coin"),
     )
     return rows.select(
-        "tx_hash", "block_height", "event_type", "recipient", "sender",
+        "tx_hash", "block_height", *extra, "event_type", "recipient", "sender",
         coin_amount("coin", split).alias("amount"),
         coin_denom("coin", split).alias("denom"),
     )
