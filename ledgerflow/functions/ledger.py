@@ -33,7 +33,7 @@ def coin_amount(item: Column | str, split: str = "leading") -> Column:
     if split == "leading":
         return F.regexp_extract(c, r"\A([0-9]*)", 1)
     if split == "trailing":
-        return F.regexp_extract(c, r"\A(.*?)([^0-9]*)\z", 1)
+        return F.regexp_extract(c, r"(?s)\A(.*?)([^0-9]*)\z", 1)
     raise ValueError(f"split must be 'leading' or 'trailing', not {split!r}")
 
 
@@ -41,9 +41,9 @@ def coin_denom(item: Column | str, split: str = "leading") -> Column:
     """Denom part of one coin item; see `coin_amount`."""
     c = _as_col(item)
     if split == "leading":
-        return F.regexp_extract(c, r"\A[0-9]*(.*)\z", 1)
+        return F.regexp_extract(c, r"(?s)\A[0-9]*(.*)\z", 1)
     if split == "trailing":
-        return F.regexp_extract(c, r"\A(.*?)([^0-9]*)\z", 2)
+        return F.regexp_extract(c, r"(?s)\A(.*?)([^0-9]*)\z", 2)
     raise ValueError(f"split must be 'leading' or 'trailing', not {split!r}")
 
 

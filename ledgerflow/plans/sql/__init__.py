@@ -10,10 +10,23 @@ from __future__ import annotations
 from importlib import resources
 
 
+def _compose(text: str, bodies: dict[str, str]) -> str:
+    """Put the tables a query names on its `-- uses:` line in front of it
+    as common table expressions, so each file states its own step only."""
+    uses = []
+    for line in text.splitlines():
+        if line.startswith("-- uses:"):
+            uses = [u.strip() for u in line[len("-- uses:"):].split(",") if u.strip()]
+    if not uses:
+        return text
+    ctes = ",\n".join(f"{u} AS (\n{bodies[u]}\n)" for u in uses)
+    return f"WITH {ctes}\nSELECT * FROM (\n{text}\n)"
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> SQL text, for every `.sql` file of this package."""
-    out = {}
+    raw = {}
     for f in resources.files(__package__).iterdir():
         if f.name.endswith(".sql"):
-            out[f.name[:-4]] = f.read_text()
-    return out
+            raw[f.name[:-4]] = f.read_text().strip().rstrip(";")
+    return {name: _compose(text, raw) for name, text in raw.items()}
