@@ -136,6 +136,6 @@ def attrs_as_map(attrs: Column | str) -> Column:
     keep = F.filter(
         a,
         lambda x, i: x["key"].isNotNull()
-        & ~F.exists(F.slice(a, i + 2, F.size(a)), lambda y: y["key"] == x["key"]),
+        & ~F.exists(F.slice(a, i + 2, F.size(a)), lambda y: y["key"].eqNullSafe(x["key"])),
     )
     return F.map_from_entries(F.transform(keep, lambda x: F.struct(x["key"].alias("key"), x["value"].alias("value"))))

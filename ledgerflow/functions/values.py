@@ -81,9 +81,11 @@ def decode_base64_once(col: Column | str) -> Column:
     c = _as_col(col)
     body, ok = _base64_body(c)
     raw = F.unbase64(body)
-    # A UTF-8 round trip that reproduces the bytes means they were valid UTF-8.
+    # A UTF-8 round trip that reproduces the bytes means they were valid
+    # UTF-8.  The decode sits inside the base64 branch: CASE evaluates only
+    # the branch taken, so text that is not base64 is never decoded.
     utf8 = F.encode(raw.cast("string"), "UTF-8") == raw
-    return F.when(ok & utf8, raw.cast("string")).otherwise(c)
+    return F.when(ok, F.when(utf8, raw.cast("string")).otherwise(c)).otherwise(c)
 
 
 def clean_attributes(attrs: Column | str, passes: int = CLEAN_PASSES) -> Column:

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from ..functions.fees import DEC
 from ..functions.ledger import exact_amount
 
-ZERO = F.lit(0).cast(DEC)
+
+def zero() -> Column:
+    """Exact zero."""
+    return F.lit(0).cast(DEC)
 
 
 def _ts(value) -> Column:
@@ -36,9 +39,9 @@ def transfer_legs(transfers: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         *extra,
         F.inline(F.array(
             F.struct(F.col("recipient").alias("address"), amt.alias("delta"),
-                     amt.alias("received"), ZERO.alias("sent")),
+                     amt.alias("received"), zero().alias("sent")),
             F.struct(F.col("sender").alias("address"), (-amt).alias("delta"),
-                     ZERO.alias("received"), amt.alias("sent")),
+                     zero().alias("received"), amt.alias("sent")),
         )),
     )
     return legs.where(F.col("address").isNotNull())
@@ -65,7 +68,7 @@ def _one_address(totals: DataFrame, address: str) -> DataFrame:
     # A global aggregate always yields one row, so an address with no rows
     # still gets its 0.
     return totals.where(F.col("address") == address).agg(F.sum("total").alias("total")) \
-        .select(F.lit(address).alias("address"), F.coalesce("total", ZERO).alias("total"))
+        .select(F.lit(address).alias("address"), F.coalesce("total", zero()).alias("total"))
 
 
 def net_flow(transfers: DataFrame, start, end, denom: str, address: str | None = None) -> DataFrame:
@@ -75,7 +78,7 @@ def net_flow(transfers: DataFrame, start, end, denom: str, address: str | None =
     legs = transfer_legs(rows)
     if address is not None:
         legs = legs.where(F.col("address") == address)
-    totals = legs.groupBy("address").agg(F.coalesce(F.sum("delta"), ZERO).alias("total"))
+    totals = legs.groupBy("address").agg(F.coalesce(F.sum("delta"), zero()).alias("total"))
     if address is not None:
         totals = _one_address(totals, address)
     return totals.select(
@@ -90,7 +93,7 @@ def total_fees(fees: DataFrame, start, end, denom: str, address: str | None = No
     if address is not None:
         rows = rows.where(F.col("sender") == address)
     totals = rows.groupBy(F.col("sender").alias("address")).agg(
-        F.coalesce(F.sum(exact_amount("fee")), ZERO).alias("total"))
+        F.coalesce(F.sum(exact_amount("fee")), zero()).alias("total"))
     if address is not None:
         totals = _one_address(totals, address)
     return totals.select(
@@ -110,7 +113,7 @@ def daily_totals(transfers: DataFrame, side: str, address: str | None = None, de
         rows = rows.where(F.col(who) == address)
     amt = F.when(F.col("denom") == denom, exact_amount("amount"))
     return rows.groupBy(F.col(who).alias("address"), F.to_date("block_timestamp").alias("date")).agg(
-        F.coalesce(F.sum(amt), ZERO).cast(DEC).alias("total")
+        F.coalesce(F.sum(amt), zero()).cast(DEC).alias("total")
     ).withColumn("denom", F.lit(denom))
 
 
@@ -119,8 +122,8 @@ def account_balances(transfers: DataFrame, at_height: int | None = None) -> Data
     rows = transfers if at_height is None else transfers.where(F.col("block_height") <= at_height)
     legs = transfer_legs(rows, extra=["denom"])
     return legs.groupBy("address", "denom").agg(
-        F.coalesce(F.sum("received"), ZERO).cast(DEC).alias("received"),
-        F.coalesce(F.sum("sent"), ZERO).cast(DEC).alias("sent"),
+        F.coalesce(F.sum("received"), zero()).cast(DEC).alias("received"),
+        F.coalesce(F.sum("sent"), zero()).cast(DEC).alias("sent"),
     ).withColumn("balance", (F.col("received") - F.col("sent")).cast(DEC))
 
 
@@ -148,8 +151,8 @@ def watchlist_daily_series(transfers: DataFrame, fees: DataFrame, watch: DataFra
     out = grid.join(flows, ["address", "day"], "left").join(paid, ["address", "day"], "left")
     return out.select(
         "address", "day", "label",
-        F.coalesce("net_flow", ZERO).cast(DEC).alias("net_flow"),
-        F.coalesce("total_fees", ZERO).cast(DEC).alias("total_fees"),
+        F.coalesce("net_flow", zero()).cast(DEC).alias("net_flow"),
+        F.coalesce("total_fees", zero()).cast(DEC).alias("total_fees"),
     )
 
 
@@ -175,7 +178,7 @@ def daily_balances(transfers: DataFrame, denom: str, accounts: Sequence[str] | N
     if accounts is not None:
         legs = legs.where(F.col("address").isin(list(accounts)))
     daily = legs.groupBy(F.col("address").alias("account"), F.to_date("block_timestamp").alias("date")).agg(
-        F.coalesce(F.sum("delta"), ZERO).alias("net"),
+        F.coalesce(F.sum("delta"), zero()).alias("net"),
         F.max_by(F.struct("block_timestamp", "block_height"), F.struct("block_height", "hash")).alias("last"),
     )
     w = Window.partitionBy("account").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -3,7 +3,7 @@ marker supply, current-state views and approximate dashboards."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.fees import DEC, MSG_FEE_SCHEMA, is_success, msg_fees_readable
@@ -13,7 +13,9 @@ from ..operators.flatten import explode_events, finish_fact, with_block_time
 from .context import Ledger
 from .tables import first_delivery
 
-ZERO = F.lit(0).cast(DEC)
+def zero() -> Column:
+    """Exact zero."""
+    return F.lit(0).cast(DEC)
 
 
 def _day() -> F.Column:
@@ -26,7 +28,7 @@ def denom_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     ct = Ledger(spark, root).coin_transfer
     return ct.groupBy("denom", _day().alias("date")).agg(
         F.count(F.lit(1)).alias("transfers"),
-        F.coalesce(F.sum(exact_amount("amount")), ZERO).cast(DEC).alias("volume"),
+        F.coalesce(F.sum(exact_amount("amount")), zero()).cast(DEC).alias("volume"),
         F.countDistinct("sender").alias("senders"),
         F.countDistinct("recipient").alias("recipients"),
     )
@@ -40,7 +42,7 @@ def top_senders_daily(spark: SparkSession, root: str, denom: str = "nhash", k: i
     """
     ct = Ledger(spark, root).coin_transfer.where((F.col("denom") == denom) & F.col("sender").isNotNull())
     per = ct.groupBy(_day().alias("date"), "sender").agg(
-        F.coalesce(F.sum(exact_amount("amount")), ZERO).cast(DEC).alias("sent"),
+        F.coalesce(F.sum(exact_amount("amount")), zero()).cast(DEC).alias("sent"),
         F.count(F.lit(1)).alias("transfers"),
     )
     w = Window.partitionBy("date").orderBy(F.col("sent").desc(), F.col("sender").asc())
@@ -66,8 +68,8 @@ def fee_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     charged = exact_amount("fee")
     return f.groupBy(_day().alias("date"), "fee_denom").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(charged), ZERO).cast(DEC).alias("charged"),
-        F.coalesce(F.sum("declared"), ZERO).cast(DEC).alias("declared"),
+        F.coalesce(F.sum(charged), zero()).cast(DEC).alias("charged"),
+        F.coalesce(F.sum("declared"), zero()).cast(DEC).alias("declared"),
         F.sum(F.when(~charged.eqNullSafe(F.col("declared")), 1).otherwise(0)).cast("long").alias("adjusted_rows"),
     )
 
@@ -78,7 +80,7 @@ def failed_tx_daily(spark: SparkSession, root: str) -> DataFrame:
     L = Ledger(spark, root)
     errs = L.tx_errors.groupBy(_day().alias("date"), "codespace", "error_code").agg(
         F.count(F.lit(1)).alias("failures"),
-        F.coalesce(F.sum(F.col("gas_used").cast(DEC)), ZERO).cast(DEC).alias("gas_used"),
+        F.coalesce(F.sum(F.col("gas_used").cast(DEC)), zero()).cast(DEC).alias("gas_used"),
     )
     txs = with_block_time(L.distinct_txs.select(F.col("height").alias("block_height")), L.blocks)
     per_day = txs.groupBy(_day().alias("date")).agg(F.count(F.lit(1)).alias("_all"))
@@ -96,8 +98,8 @@ def marker_net_supply(spark: SparkSession, root: str) -> DataFrame:
     amt = exact_amount("amount", empty_as_zero=False)
     is_mb = kind.isin("Mint", "Burn")
     return ms.groupBy("denom").agg(
-        F.coalesce(F.sum(F.when(kind == "Mint", amt)), ZERO).cast(DEC).alias("minted"),
-        F.coalesce(F.sum(F.when(kind == "Burn", amt)), ZERO).cast(DEC).alias("burned"),
+        F.coalesce(F.sum(F.when(kind == "Mint", amt)), zero()).cast(DEC).alias("minted"),
+        F.coalesce(F.sum(F.when(kind == "Burn", amt)), zero()).cast(DEC).alias("burned"),
         F.sum(F.when(is_mb & amt.isNull(), 1).otherwise(0)).cast("long").alias("bad_amounts"),
         F.max_by(kind, F.struct("block_height", "hash")).alias("last_event"),
         F.count(F.lit(1)).alias("events"),
@@ -112,13 +114,13 @@ def marker_holder_balances(spark: SparkSession, root: str) -> DataFrame:
     mt = L.marker_transfer
     amt = exact_amount("amount", empty_as_zero=False)
     moves = mt.select("denom", F.inline(F.array(
-        F.struct(F.col("to_address").alias("address"), amt.alias("received"), ZERO.alias("sent")),
-        F.struct(F.col("from_address").alias("address"), ZERO.alias("received"), amt.alias("sent")),
+        F.struct(F.col("to_address").alias("address"), amt.alias("received"), zero().alias("sent")),
+        F.struct(F.col("from_address").alias("address"), zero().alias("received"), amt.alias("sent")),
     )))
     wd = L.marker_supply.where(F.col("event_type") == L.types.marker("Withdraw"))
     coin_amt = exact_amount(coin_amount("coins"), empty_as_zero=False)
     withdrawals = wd.select("denom", F.col("to_address").alias("address"), coin_amt.alias("received"),
-                            ZERO.alias("sent"))
+                            zero().alias("sent"))
     allm = moves.unionByName(withdrawals).where(
         F.col("address").isNotNull() & F.col("received").isNotNull() & F.col("sent").isNotNull())
     return allm.groupBy("denom", "address").agg(
@@ -131,7 +133,7 @@ def counterparty_pairs(spark: SparkSession, root: str) -> DataFrame:
     ct = Ledger(spark, root).coin_transfer.where(F.col("sender").isNotNull() & F.col("recipient").isNotNull())
     return ct.groupBy("sender", "recipient", "denom").agg(
         F.count(F.lit(1)).alias("transfers"),
-        F.coalesce(F.sum(exact_amount("amount")), ZERO).cast(DEC).alias("amount"),
+        F.coalesce(F.sum(exact_amount("amount")), zero()).cast(DEC).alias("amount"),
         F.min("block_height").alias("first_height"), F.max("block_height").alias("last_height"),
     )
 
@@ -147,8 +149,8 @@ def gas_by_message_type(spark: SparkSession, root: str) -> DataFrame:
     return t.groupBy(msg_type.alias("msg_type")).agg(
         F.count(F.lit(1)).alias("txs"),
         F.sum(F.when(~is_success("code"), 1).otherwise(0)).cast("long").alias("failed"),
-        F.coalesce(F.sum(F.col("gas_wanted").cast(DEC)), ZERO).cast(DEC).alias("gas_wanted"),
-        F.coalesce(F.sum(F.col("gas_used").cast(DEC)), ZERO).cast(DEC).alias("gas_used"),
+        F.coalesce(F.sum(F.col("gas_wanted").cast(DEC)), zero()).cast(DEC).alias("gas_wanted"),
+        F.coalesce(F.sum(F.col("gas_used").cast(DEC)), zero()).cast(DEC).alias("gas_used"),
         F.avg(ratio).alias("mean_used_ratio"),
     )
 
@@ -229,11 +231,11 @@ def message_fee_breakdown(spark: SparkSession, root: str) -> DataFrame:
     agg_good = good.groupBy("date", "msg_type", "denom").agg(
         F.count(F.lit(1)).alias("elements"),
         F.coalesce(F.sum(F.expr("try_cast(count AS bigint)")), F.lit(0)).cast("long").alias("count_sum"),
-        F.coalesce(F.sum("amt"), ZERO).cast(DEC).alias("total"))
+        F.coalesce(F.sum("amt"), zero()).cast(DEC).alias("total"))
     bad = ev.where(~msg_fees_readable(v)).groupBy(_day().alias("date")).agg(
         F.count(F.lit(1)).alias("elements")).select(
         "date", F.lit("(unreadable)").alias("msg_type"), F.lit(None).cast("string").alias("denom"),
-        "elements", F.lit(0).cast("long").alias("count_sum"), ZERO.alias("total"))
+        "elements", F.lit(0).cast("long").alias("count_sum"), zero().alias("total"))
     return agg_good.unionByName(bad)
 
 
