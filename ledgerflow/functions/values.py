@@ -63,14 +63,20 @@ def clean_value(col: Column | str, passes: int = CLEAN_PASSES) -> Column:
 
     One pass maps s to t = unquote(decode(s)) when t is entirely printable
     ASCII (0x20..0x7E) and leaves s otherwise.  The passes are folded with
-    `aggregate`, so the expression stays small whatever the pass count.
-    Null stays null and the empty string stays empty.
+    `aggregate`, so the expression stays small whatever the pass count.  A
+    pass that changes nothing would change nothing again, so the fold
+    carries a `settled` flag and later passes skip the work; most values
+    settle after one or two passes.  Null stays null and the empty string
+    stays empty.
     """
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(int(passes))),
-        _as_col(col),
-        lambda acc, _i: _clean_step(acc),
-    )
+    start = F.struct(_as_col(col).alias("v"), F.lit(False).alias("settled"))
+
+    def step(acc, _i):
+        return F.when(acc["settled"], acc).otherwise(
+            _let(_clean_step(acc["v"]), lambda t: F.struct(
+                t.alias("v"), F.coalesce(t == acc["v"], F.lit(True)).alias("settled"))))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(int(passes))), start, step, lambda acc: acc["v"])
 
 
 def decode_base64_once(col: Column | str) -> Column:

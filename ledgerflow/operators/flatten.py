@@ -45,6 +45,17 @@ def with_block_time(rows: DataFrame, blocks: DataFrame, height_col: str = "block
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the input has fewer partitions
+    than the cluster has cores (a few large files), so per-row work such as
+    value cleaning runs in parallel.  Inputs of many files already have
+    enough partitions and are left as they are, with no shuffle added."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def indexed_events(events: Column | str = "events") -> Column:
     """Events with their position in the transaction, as event_index."""
     ev = F.col(events) if isinstance(events, str) else events
@@ -74,9 +85,10 @@ def explode_events(
     if keep is not None:
         ev = F.filter(ev, lambda e: keep(e["event_type"]))
         t = t.where(F.exists("events", lambda e: keep(e["event_type"])))
-    return t.select(*tx_cols, F.explode(ev).alias("ev")).select(
+    rows = t.select(*tx_cols, F.explode(ev).alias("ev")).select(
         *tx_cols, "ev.event_index", "ev.event_type", "ev.attributes"
     )
+    return rows if t.isStreaming else spread(rows)
 
 
 def finish_fact(
