@@ -15,14 +15,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.ledger import attr_last, coin_amount, coin_denom, coin_items, iso_time_text, row_hash
 from ..functions.values import decode_base64_once
 from ..sources.schemas import FACT_COLUMNS, NODE_BODY
 from .context import Ledger, scratch_dir
 
-_PARSE_SCHEMA = NODE_BODY.add(StructField("_corrupt", StringType()))
+_PARSE_SCHEMA = StructType([*NODE_BODY.fields, StructField("_corrupt", StringType())])
 
 
 def parse_dumps(dumps: DataFrame) -> DataFrame:
