@@ -123,7 +123,7 @@ def attr_last(attrs: Column | str, key: str) -> Column:
 
 
 def has_attr(attrs: Column | str, key: str) -> Column:
-    return F.exists(_as_col(attrs), lambda a: a["key"] == F.lit(key))
+    return F.exists(_as_col(attrs), lambda a: a["key"].eqNullSafe(F.lit(key)))
 
 
 def attrs_as_map(attrs: Column | str) -> Column:

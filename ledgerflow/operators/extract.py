@@ -193,7 +193,7 @@ def fee_candidates(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTyp
     declared, rule, charged.
     """
     ok = is_success("code")
-    has_row = (~ok & (F.size("events") > 0)) | (ok & F.exists("events", lambda e: e["event_type"] == "transfer"))
+    has_row = (~ok & (F.size("events") > 0)) | (ok & F.exists("events", lambda e: e["event_type"].eqNullSafe("transfer")))
     t = txs.where(has_row).select(
         "tx_hash", F.col("height").alias("block_height"), "fee_height", "code", "gas_wanted",
         "fee_amount", "fee_denom", "payer", "events",

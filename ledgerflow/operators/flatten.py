@@ -84,7 +84,9 @@ def explode_events(
     ev = indexed_events("events")
     if keep is not None:
         ev = F.filter(ev, lambda e: keep(e["event_type"]))
-        t = t.where(F.exists("events", lambda e: keep(e["event_type"])))
+        # An event with no type is simply not kept; `exists` must not see a
+        # null predicate result.
+        t = t.where(F.exists("events", lambda e: F.coalesce(keep(e["event_type"]), F.lit(False))))
     rows = t.select(*tx_cols, F.explode(ev).alias("ev")).select(
         *tx_cols, "ev.event_index", "ev.event_type", "ev.attributes"
     )

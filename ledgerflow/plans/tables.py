@@ -164,7 +164,7 @@ def select_blocks(spark: SparkSession, root: str, start: int = 1, end: int | Non
         out = out.where(F.col("tx_count") > 0)
     if tx_types:
         types = list(tx_types)
-        hits = L.txs.where(span & F.exists("events", lambda e: e["event_type"].isin(types))) \
+        hits = L.txs.where(span & F.exists("events", lambda e: F.coalesce(e["event_type"].isin(types), F.lit(False)))) \
             .select(F.col("height").alias("block_height")).distinct()
         out = out.join(hits, "block_height", "left_semi")
     return out

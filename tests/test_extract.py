@@ -123,3 +123,13 @@ def test_extract_plan_pushes_filters_and_has_no_python(spark, sf001):
     plan = Ledger(spark, sf001).coin_transfer._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(IsNull(code),EqualTo(code,0))" in plan
     assert "Python" not in plan
+
+
+def test_events_without_a_type_are_skipped(spark):
+    untyped = (None, [("amount", "7nhash", None)])
+    rows = [tx("A", 10, [untyped, TRANSFER]), tx("B", 10, [untyped]), tx("C", 10, [untyped], code=3)]
+    txs = txs_df(spark, rows)
+    blocks = blocks_df(spark, [block(10, num_txs=3)])
+    got = {(r.tx_hash, r.amount) for r in X.coin_transfers(txs, blocks).collect()}
+    assert got == {("A", "5")}
+    assert {r.tx_hash for r in X.fees(txs, blocks).collect()} == {"A", "C"}
