@@ -17,6 +17,10 @@ from ..functions.fees import DEC
 from ..functions.ledger import exact_amount
 
 
+# Heights per bucket of the running balance (see `daily_balances`).
+BALANCE_BUCKET_WIDTH = 10_000
+
+
 def zero() -> Column:
     """Exact zero."""
     return F.lit(0).cast(DEC)
@@ -163,29 +167,47 @@ def watchlist_report(transfers: DataFrame, fees: DataFrame, watch: DataFrame, da
     return series.select("address", "label", "day", "net_flow", "total_fees", F.lit(denom).alias("denom"))
 
 
-def daily_balances(transfers: DataFrame, denom: str, accounts: Sequence[str] | None = None) -> DataFrame:
+def daily_balances(transfers: DataFrame, denom: str, accounts: Sequence[str] | None = None,
+                   bucket_width: int = BALANCE_BUCKET_WIDTH) -> DataFrame:
     """Per account and UTC date with activity: the running net flow in
-    `denom` after the account's last transfer that day, with that row's
-    timestamp and height.
-
-    Rows are first folded to one per (account, day) - block time grows with
-    height, so day order is row order - and the running sum runs over that
-    small daily table.  A hot account therefore never sorts its raw rows in
-    one task.
+    `denom` over the account's rows in (block_height, hash) order, taken
+    after its last row that day, with that row's timestamp and height.
+
+    The running sum is exact for any order of dates against heights (a
+    height delivered twice with different times included) without a window
+    over an account's whole history: rows are grouped by account and height
+    bucket, each bucket's running sum starts from the total of the
+    account's earlier buckets (a running sum over the small per-bucket
+    table), and only one bucket of one account is ever sorted in a task.
+    A bucket spans `bucket_width` heights, so its size is bounded by block
+    capacity even for the busiest account.
     """
     rows = transfers.where(F.col("denom") == denom)
     legs = transfer_legs(rows, extra=["block_height", "block_timestamp", "hash"])
     if accounts is not None:
         legs = legs.where(F.col("address").isin(list(accounts)))
-    daily = legs.groupBy(F.col("address").alias("account"), F.to_date("block_timestamp").alias("date")).agg(
-        F.coalesce(F.sum("delta"), zero()).alias("net"),
-        F.max_by(F.struct("block_timestamp", "block_height"), F.struct("block_height", "hash")).alias("last"),
-    )
-    w = Window.partitionBy("account").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.select(
-        "account", "date", F.sum("net").over(w).cast(DEC).alias("balance"),
-        F.col("last.block_timestamp").alias("timestamp"), F.col("last.block_height").alias("height"),
-    )
+    legs = legs.select(F.col("address").alias("account"), "delta", "block_height", "block_timestamp", "hash",
+                       F.floor(F.col("block_height") / F.lit(bucket_width)).alias("_b"))
+    bucket = Window.partitionBy("account", "_b")
+    # RANGE framing: the two legs of a self-transfer share (height, hash) and
+    # both count before either row's balance is read.
+    inside = bucket.orderBy("block_height", "hash").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    windowed = legs.select(
+        "account", "_b", "block_height", "block_timestamp", "hash",
+        F.coalesce(F.sum("delta").over(inside), zero()).alias("_run"),
+        F.coalesce(F.sum("delta").over(bucket), zero()).alias("_total"))
+    # Both branches below start from the same exchange on (account, bucket),
+    # which Spark reuses, so the transfers are read and shuffled once.
+    earlier = Window.partitionBy("account").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = windowed.groupBy("account", "_b").agg(F.first("_total").alias("_total")).select(
+        "account", "_b", F.coalesce(F.sum("_total").over(earlier), zero()).alias("_offset"))
+    last = windowed.groupBy("account", F.to_date("block_timestamp").alias("date")).agg(
+        F.max_by(F.struct("_run", "_b", "block_timestamp", "block_height"),
+                 F.struct("block_height", "hash")).alias("last"))
+    last = last.select("account", "date", "last.*").join(offsets, ["account", "_b"]).select(
+        "account", "date", (F.col("_offset") + F.col("_run")).alias("balance"), "block_timestamp", "block_height")
+    return last.select("account", "date", F.col("balance").cast(DEC).alias("balance"),
+                       F.col("block_timestamp").alias("timestamp"), F.col("block_height").alias("height"))
 
 
 def page_transfers(transfers: DataFrame, address: str, start, end, denom: str,
