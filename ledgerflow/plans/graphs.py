@@ -83,8 +83,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     has_out = out.where(F.col("out") > 0).select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     base = nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     ranks = base.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    dangling_sum = F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))
+    dangling = ranks.agg(dangling_sum).first()[0]
     for r in range(1, max_rounds + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         flow = norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src") \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         new = ranks.join(flow, "node", "left").select(
@@ -92,7 +93,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n)))
             .alias("rank"))
         new = new.checkpoint()
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        # One pass over the round's ranks gives both the change and the
+        # dangling mass the next round spreads.
+        change, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))), dangling_sum).first()
         ranks = new.drop("old")
         if change < tol:
             break
