@@ -254,21 +254,3 @@ def cosigner_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(
         F.count(F.lit(1)).alias("together"), F.min("height").alias("first_height"),
         F.max("height").alias("last_height"))
-
-
-# ------------------------------------------------------------ current state
-
-def denom_metadata_current(spark: SparkSession, root: str) -> DataFrame:
-    """Latest published metadata per marker base, with how many versions."""
-    L = Ledger(spark, root)
-    ms = L.marker_supply.where((F.col("event_type") == L.types.marker("SetDenomMetadata"))
-                               & F.col("metadata_base").isNotNull())
-    cols = ["metadata_description", "metadata_display", "metadata_denom_units", "metadata_name",
-            "metadata_symbol", "administrator", "block_height"]
-    latest = F.max_by(F.struct(*cols), F.struct("block_height", "hash"))
-    g = ms.groupBy(F.col("metadata_base").alias("base")).agg(latest.alias("m"), F.count(F.lit(1)).alias("versions"))
-    return g.select(
-        "base", F.col("m.metadata_description").alias("description"), F.col("m.metadata_display").alias("display"),
-        F.col("m.metadata_denom_units").alias("denom_units"), F.col("m.metadata_name").alias("name"),
-        F.col("m.metadata_symbol").alias("symbol"), F.col("m.administrator").alias("administrator"),
-        F.col("m.block_height").alias("set_height"), "versions")

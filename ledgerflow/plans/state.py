@@ -1,4 +1,5 @@
-"""Current-state tables folded from the event log: live account attributes.
+"""Current-state tables folded from the event log: live account attributes
+and the latest metadata of each marker.
 
 Attribute events replace, update and delete entries of one (account, name)
 in order, and which entry an Update touches depends on everything before
@@ -80,6 +81,23 @@ def fold_attribute_state(events: DataFrame, state: DataFrame | None = None) -> D
     return ev.groupBy("account", "name").applyInPandas(_fold, STATE_SCHEMA)
 
 
+def _latest_version(spark: SparkSession, versions: str) -> str | None:
+    """Folder of the committed version under `versions`, or None."""
+    latest = f"{versions}/LATEST"
+    if not path_exists(spark, latest):
+        return None
+    return f"{versions}/{spark.read.text(latest).first()[0]}"
+
+
+def _commit_version(spark: SparkSession, versions: str, name: str) -> None:
+    """Point LATEST at a fully written version folder."""
+    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(f"{versions}/LATEST")
+
+
+def _new_version_name() -> str:
+    return f"v{pd.Timestamp.utcnow().value}"
+
+
 def merge_attribute_state(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
     """Merge events into the state table stored at `path` and return it.
 
@@ -87,20 +105,83 @@ def merge_attribute_state(spark: SparkSession, events: DataFrame, path: str) ->
     one and then read back, so the stored state is never half-written.
     """
     versions = path.rstrip("/")
-    current = None
-    latest = f"{versions}/LATEST"
-    if path_exists(spark, latest):
-        name = spark.read.text(latest).first()[0]
-        current = spark.read.schema(STATE_SCHEMA).parquet(f"{versions}/{name}")
-    nxt = f"v{pd.Timestamp.utcnow().value}"
+    previous = _latest_version(spark, versions)
+    current = None if previous is None else spark.read.schema(STATE_SCHEMA).parquet(previous)
+    nxt = _new_version_name()
     fold_attribute_state(events, current).write.parquet(f"{versions}/{nxt}")
-    spark.createDataFrame([(nxt,)], "value string").coalesce(1).write.mode("overwrite").text(latest)
+    _commit_version(spark, versions, nxt)
     return spark.read.schema(STATE_SCHEMA).parquet(f"{versions}/{nxt}")
 
 
+# ------------------------------------------------------------ marker metadata
+
+METADATA_COLUMNS = ("description", "display", "denom_units", "name", "symbol", "administrator")
+
+METADATA_STATE_SCHEMA = ("base string, description string, display string, denom_units string, name string, "
+                         "symbol string, administrator string, set_height bigint, versions bigint, last_hash string")
+
+
+def metadata_events(marker_supply: DataFrame, types) -> DataFrame:
+    """SetDenomMetadata rows of the supply log with a base, as (hash, base,
+    block_height, metadata columns)."""
+    rows = marker_supply.where((F.col("event_type") == types.marker("SetDenomMetadata"))
+                               & F.col("metadata_base").isNotNull())
+    return rows.select("hash", F.col("metadata_base").alias("base"), "block_height",
+                       *[F.col(f"metadata_{c}" if c != "administrator" else c).alias(c) for c in METADATA_COLUMNS])
+
+
+def _latest_per_base(rows: DataFrame, order: list[str], count: F.Column) -> DataFrame:
+    latest = F.max_by(F.struct(*METADATA_COLUMNS, "set_height", "last_hash"), F.struct(*order))
+    return rows.groupBy("base").agg(latest.alias("m"), count.alias("versions")).select(
+        "base", *[F.col(f"m.{c}").alias(c) for c in METADATA_COLUMNS], "m.set_height", "versions", "m.last_hash")
+
+
+def merge_metadata_state(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+    """Merge metadata events (see `metadata_events`) into the current-state
+    table stored at `path` and return it.
+
+    Each version folder holds the state and the hashes of every event
+    applied so far; LATEST names the committed one.  Events whose hash is
+    already applied are skipped, so a replay changes nothing, and a crash
+    before the commit leaves the previous version in force.  The state has
+    one row per base; the applied hashes grow with the (rare) metadata
+    events, not with the ledger.
+    """
+    versions = path.rstrip("/")
+    previous = _latest_version(spark, versions)
+    fresh = events.dropDuplicates(["hash"])
+    if previous is not None:
+        applied = spark.read.parquet(f"{previous}/applied")
+        fresh = fresh.join(applied, "hash", "left_anti")
+    batch = _latest_per_base(
+        fresh.withColumnRenamed("block_height", "set_height").withColumnRenamed("hash", "last_hash"),
+        ["set_height", "last_hash"], F.count(F.lit(1)))
+    state = batch
+    if previous is not None:
+        stored = spark.read.schema(METADATA_STATE_SCHEMA).parquet(f"{previous}/state")
+        state = _latest_per_base(stored.unionByName(batch), ["set_height", "last_hash"], F.sum("versions"))
+    nxt = _new_version_name()
+    state.write.parquet(f"{versions}/{nxt}/state")
+    new_hashes = fresh.select("hash")
+    if previous is not None:
+        new_hashes = spark.read.parquet(f"{previous}/applied").unionByName(new_hashes)
+    new_hashes.write.parquet(f"{versions}/{nxt}/applied")
+    _commit_version(spark, versions, nxt)
+    return spark.read.schema(METADATA_STATE_SCHEMA).parquet(f"{versions}/{nxt}/state")
+
+
 def account_attributes_current(spark: SparkSession, root: str) -> DataFrame:
     """Live attributes per account and name after every stored event,
     merged into a state table of this run."""
     L = Ledger(spark, root)
     events = attribute_events_ordered(L.txs, L.types)
     return merge_attribute_state(spark, events, scratch_dir(spark, "attribute_state"))
+
+
+def denom_metadata_current(spark: SparkSession, root: str) -> DataFrame:
+    """Latest published metadata per marker base with its number of
+    versions, merged into a current-state table of this run."""
+    L = Ledger(spark, root)
+    state = merge_metadata_state(spark, metadata_events(L.marker_supply, L.types),
+                                 scratch_dir(spark, "metadata_state"))
+    return state.select("base", *METADATA_COLUMNS, "set_height", "versions")
