@@ -70,9 +70,24 @@ def _fold(events: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def after_last_delete(events: DataFrame) -> DataFrame:
+    """Events of each (account, name) from its last Delete on.
+
+    A Delete clears every entry of its (account, name), so nothing before
+    it can change the result.  The cut is an aggregate per key (combined in
+    each task before the shuffle), and the join it needs is keyed like the
+    fold, so the fold's groups come already partitioned and only hold the
+    history that still matters.
+    """
+    pos = F.struct("block_height", "tx_index", "event_index")
+    cuts = events.where(F.col("kind") == "Delete").groupBy("account", "name").agg(F.max(pos).alias("_cut"))
+    kept = events.join(cuts, ["account", "name"], "left").where(F.col("_cut").isNull() | (pos >= F.col("_cut")))
+    return kept.drop("_cut")
+
+
 def fold_attribute_state(events: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """New live state from ordered events, starting from a stored `state`."""
-    ev = events.withColumn("_order", F.lit(1))
+    ev = after_last_delete(events).withColumn("_order", F.lit(1))
     if state is not None:
         st = state.select("account", "name", "value", "type", "owner",
                           F.col("set_height").alias("block_height"), F.lit(-1).alias("tx_index"),
