@@ -196,8 +196,9 @@ def daily_balances(transfers: DataFrame, denom: str, accounts: Sequence[str] | N
         "account", "_b", "block_height", "block_timestamp", "hash",
         F.coalesce(F.sum("delta").over(inside), zero()).alias("_run"),
         F.coalesce(F.sum("delta").over(bucket), zero()).alias("_total"))
-    # Both branches below start from the same exchange on (account, bucket),
-    # which Spark reuses, so the transfers are read and shuffled once.
+    # Both branches below read the same extracted transfers, whose exchange
+    # Spark reuses, so the extraction runs once; each branch shuffles the
+    # narrow legs by (account, bucket) itself.
     earlier = Window.partitionBy("account").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = windowed.groupBy("account", "_b").agg(F.first("_total").alias("_total")).select(
         "account", "_b", F.coalesce(F.sum("_total").over(earlier), zero()).alias("_offset"))
