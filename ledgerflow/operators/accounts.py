@@ -188,20 +188,18 @@ def daily_balances(transfers: DataFrame, denom: str, accounts: Sequence[str] | N
         legs = legs.where(F.col("address").isin(list(accounts)))
     legs = legs.select(F.col("address").alias("account"), "delta", "block_height", "block_timestamp", "hash",
                        F.floor(F.col("block_height") / F.lit(bucket_width)).alias("_b"))
-    bucket = Window.partitionBy("account", "_b")
+    # Bucket totals are summed straight from the legs (combined in each task
+    # before a small shuffle); only the running sum inside buckets needs the
+    # legs themselves partitioned by (account, bucket).
+    per_bucket = legs.groupBy("account", "_b").agg(F.coalesce(F.sum("delta"), zero()).alias("_total"))
+    earlier = Window.partitionBy("account").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("account", "_b", F.coalesce(F.sum("_total").over(earlier), zero()).alias("_offset"))
     # RANGE framing: the two legs of a self-transfer share (height, hash) and
     # both count before either row's balance is read.
-    inside = bucket.orderBy("block_height", "hash").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    windowed = legs.select(
-        "account", "_b", "block_height", "block_timestamp", "hash",
-        F.coalesce(F.sum("delta").over(inside), zero()).alias("_run"),
-        F.coalesce(F.sum("delta").over(bucket), zero()).alias("_total"))
-    # Both branches below read the same extracted transfers, whose exchange
-    # Spark reuses, so the extraction runs once; each branch shuffles the
-    # narrow legs by (account, bucket) itself.
-    earlier = Window.partitionBy("account").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = windowed.groupBy("account", "_b").agg(F.first("_total").alias("_total")).select(
-        "account", "_b", F.coalesce(F.sum("_total").over(earlier), zero()).alias("_offset"))
+    inside = Window.partitionBy("account", "_b").orderBy("block_height", "hash") \
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    windowed = legs.select("account", "_b", "block_height", "block_timestamp", "hash",
+                           F.coalesce(F.sum("delta").over(inside), zero()).alias("_run"))
     last = windowed.groupBy("account", F.to_date("block_timestamp").alias("date")).agg(
         F.max_by(F.struct("_run", "_b", "block_timestamp", "block_height"),
                  F.struct("block_height", "hash")).alias("last"))
