@@ -61,7 +61,11 @@ def valid_dumps(dumps: DataFrame) -> DataFrame:
 def transaction_ids(spark: SparkSession, root: str) -> DataFrame:
     """Per raw transaction of every valid dump: height, position, id (upper-
     case hex SHA-256 of the decoded payload) and whether a result exists."""
-    v = valid_dumps(Ledger(spark, root).node_dumps)
+    return transaction_id_rows(valid_dumps(Ledger(spark, root).node_dumps))
+
+
+def transaction_id_rows(v: DataFrame) -> DataFrame:
+    """`transaction_ids` over already validated dumps (see `valid_dumps`)."""
     t = v.select("block_height", F.size("results").alias("_n"), F.posexplode("txs").alias("position", "raw"))
     return t.select(
         "block_height", F.col("position").cast("int").alias("position"),
