@@ -47,7 +47,7 @@ THRESHOLD_PERCENT = 75
 RUN_KEYS = 72
 PAIR_KEYS_UP_TO = 8
 
-TILE_SETS = 4096  # most sets of one side that one task compares
+TILE_SETS = 1024  # most sets of one side that one task compares
 FANOUT = 32
 
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bpe import encoding_report
 from .jaccard_join import similar_documents
+from .main_text import main_texts
+from .mixture import mix_report
+from .secret_scan import secret_report
 from .spot_signatures import edit_report
 from .top_inner_products import top_inner_products
 
@@ -27,3 +31,23 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best partners of every twentieth vector among all vectors."""
     return top_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes of every document."""
+    return mix_report(table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, by known forms and by randomness."""
+    return secret_report(table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's encoding and decoding."""
+    return encoding_report(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_texts(table(spark, folder, "pages"))

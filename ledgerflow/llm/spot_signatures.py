@@ -35,6 +35,9 @@ PASSED_OVER = {
     "fr": "des une du que dans pour par sur pas qui avec au",
     "es": "y se con para no su al lo como más",
 }
+# One word in so many also starts a chain, chosen by its hash, so that lists,
+# tables and other text without common words have signatures too.
+PICKED_ONE_IN = 4
 CHAIN = 2     # content words in a chain
 DISTANCE = 1  # from one word of a chain to the next
 
@@ -60,8 +63,8 @@ def signature_sets(texts: list[str], chain: int = CHAIN, distance: int = DISTANC
         words = Words(data, offsets, PUNCTUATED)
         is_anchor = _member(words.hash, anchors)
         content = np.flatnonzero(~is_anchor & ~_member(words.hash, common))
-        at = np.flatnonzero(is_anchor)
-        follow = np.searchsorted(content, at)
+        at = np.flatnonzero(is_anchor | (words.hash % np.uint64(PICKED_ONE_IN) == 0))
+        follow = np.searchsorted(content, at, side="right")
         last = follow + (chain - 1) * distance
         fits = last < len(content)
         at, follow, last = at[fits], follow[fits], last[fits]
