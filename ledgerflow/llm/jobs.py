@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from .bpe import encoding_report
 from .jaccard_join import similar_documents
+from .language_model import language_model_scores
 from .main_text import main_texts
 from .mixture import mix_report
+from .quality import quality_scores
 from .secret_scan import secret_report
 from .spot_signatures import edit_report
 from .top_inner_products import top_inner_products
+from .toxicity import toxicity_scores
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +54,18 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return main_texts(table(spark, folder, "pages"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document under a model trained on the corpus."""
+    return language_model_scores(table(spark, folder, "documents"))

@@ -74,13 +74,9 @@ def lines_of(page: str) -> list[tuple[str, int]]:
             in_link = not tag[1]
         if name == "br":
             parts.append(" ")
-        if not name or name in INLINE and not (name == "span" and tag[3] and not tag[1] and NAMED.search(tag[3])):
-            if name != "span":
-                continue
-        if name in VOID:
+        if not name or name in INLINE or name in VOID:
             continue
-        if name not in INLINE:
-            end_line()
+        end_line()
         if tag[1]:
             if any(name == t[0] for t in open_tags):
                 while open_tags.pop()[0] != name:
@@ -94,7 +90,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
             if not base_article and (name == "header" or names and name not in ("html", "body") and HEADER_WORDS.search(names)):
                 now_side = True
             open_tags.append((name, now_side, base_article or name in ("article", "main")))
-        if name not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "span", "ul", "ol", "pre"):
+        if name not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "ul", "ol", "pre"):
             lines.append(("", 0))
         side, article = open_tags[-1][1:] if open_tags else (False, False)
     parts.append(page[at:])
@@ -105,8 +101,6 @@ def lines_of(page: str) -> list[tuple[str, int]]:
 def main_text(page: str) -> str:
     """The article of a page, its blocks joined by an empty line; "" if none."""
     lines = lines_of(page)
-    if any(size and text for text, size in lines) is False:
-        return ""
     sizes = [size for _, size in lines]
     half = WINDOW // 2
     sums = [sum(sizes[max(0, i - half):i + half + 1]) for i in range(len(sizes))]
