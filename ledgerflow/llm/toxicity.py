@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,8 @@ from .labelled import held_out, sample_texts
 
 TOXIC_ROWS = 3000  # most toxic documents to learn from
 CLEAN_ROWS = 5000  # most other documents to learn from
-STEMS = (4, 5, 6)  # beginnings of words that may be terms
+STEMS = (4, 5, 6, 7, 8)  # letters of word beginnings that may be terms
+SURE = 0.95    # share of toxic texts from which on a term is an insult and not a hint
 
 # Given words by role, in English, German, French and Spanish.
 THREATS = ("kill hurt destroy punch stab murder töten umbringen schlagen vernichten "
@@ -39,9 +41,10 @@ WORD = re.compile(r"[^\W\d_]+(?:'t)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 COVERED_BY_NEGATION = 3  # words after a negation that it covers
 
-KINDS = ("insult", "insult aimed", "insult negated", "insult reported", "threat", "threat aimed")
-GIVEN_WEIGHTS = np.array([-3.0, 2.5, 3.0, 1.0, 1.0, 0.5, 2.5])  # of a document's bias and of the kinds
+KINDS = ("insult", "insult aimed", "insult negated", "insult reported", "threat", "threat aimed", "hint")
+GIVEN_WEIGHTS = np.array([-3.0, 2.5, 3.0, 1.0, 1.0, 0.5, 2.5, 1.0])  # of a document's bias and of the kinds
 MOST_OF_A_KIND = 4
+LEAST = 0.3  # score from which on a document counts as toxic
 
 
 class Transducer:
@@ -80,23 +83,25 @@ def clause_kinds(symbols: list[str]) -> Counter:
 
 
 class Grammar:
-    """Finds and weighs clauses with terms of abuse; `stem*` stands for any
-    word that begins so."""
+    """Finds and weighs clauses with terms of abuse.
 
-    def __init__(self, terms: list[str], weights: np.ndarray = GIVEN_WEIGHTS):
-        self.weights = weights
-        self.whole = {t for t in terms if t[-1] != "*"}
-        self.stems = {t[:-1] for t in terms if t[-1] == "*"}
+    `terms` maps each term to its role, "insult" or "hint"; `stem*` stands for
+    any word that begins so.
+    """
+
+    def __init__(self, terms: dict[str, str], weights: np.ndarray = GIVEN_WEIGHTS):
+        self.terms, self.weights = terms, weights
         self.roles = {w: role for role, words in (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS),
                                                   ("threat", THREATS)) for w in words}
         self.triggers = ahocorasick.Automaton()
-        for term in [*self.whole, *self.stems, *THREATS]:
+        for term in [*(t.rstrip("*") for t in terms), *THREATS]:
             self.triggers.add_word(term, len(term))
         self.triggers.make_automaton()
 
     def role(self, word: str) -> str:
-        if word in self.whole or any(word[:n] in self.stems for n in STEMS):
-            return "insult"
+        for term in (word, *(word[:n] + "*" for n in STEMS if len(word) > n)):
+            if term in self.terms:
+                return self.terms[term]
         return self.roles.get(word, "word")
 
     def kinds(self, text: str) -> np.ndarray:
@@ -118,12 +123,14 @@ class Grammar:
         return float(1 / (1 + np.exp(-self.kinds(text) @ self.weights)))
 
 
-def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
-    """Words and word beginnings that mark toxic texts.
+def learn_terms(toxic: list[str], clean: list[str]) -> dict[str, str]:
+    """Words and word beginnings that mark toxic texts, with their roles.
 
     A term must be in toxic texts too often for chance, given how many terms
-    there are, and nearly never in others.  It must follow several different
-    words, so that what copies of one text repeat is not taken for abuse.
+    there are, and seldom in others: it is an insult if nearly never, else a
+    hint.  It must follow several different words, so that what copies of one
+    text repeat is not taken for abuse.  Of terms that begin alike the most
+    telling one stays.
     """
     counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
     before: dict[str, set] = defaultdict(set)
@@ -142,15 +149,19 @@ def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
                     before[term].add(last)
     share = len(toxic) / max(1, len(toxic) + len(clean))
     chance = np.log(1 + len(counts[True]))
-    terms = []
+    told = []
     for term, n in counts[True].items():
         others = counts[False][term]
         part = n / (n + others)
         surprise = n * np.log(part / share) + (others * np.log((1 - part) / (1 - share)) if others else 0)
-        if part >= 0.9 and surprise > chance and len(before[term]) >= max(3, n / 3):
-            terms.append(term)
-    stems = {t[:-1] for t in terms if t[-1] == "*"}
-    return sorted(t for t in terms if not any(t[:n] in stems and t != t[:n] + "*" for n in STEMS))
+        if part >= max(0.5, 2 * share) and surprise > chance and len(before[term]) >= max(3, n / 3):
+            told.append((-surprise, term, "insult" if part >= SURE else "hint"))
+    terms: dict[str, str] = {}
+    for _, term, role in sorted(told):
+        text = term.rstrip("*")
+        if not any(text.startswith(t.rstrip("*")) or t.startswith(text) for t in terms):
+            terms[term] = role
+    return terms
 
 
 def fit(toxic: list[str], clean: list[str]) -> Grammar:
@@ -164,21 +175,26 @@ def fit(toxic: list[str], clean: list[str]) -> Grammar:
         p = 1 / (1 + np.exp(-x @ weights))
         slope = x.T @ (p - y) + (weights - GIVEN_WEIGHTS)
         weights = weights - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(weights)), slope)
-    return Grammar([*grammar.whole, *(s + "*" for s in grammar.stems)], weights)
+    return Grammar(grammar.terms, weights)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, parts: int = 4, part: int = 2, least: float = 0.3) -> DataFrame:
-    """doc_id, held_out, score and predicted for every document.
-
-    Learns from at most `TOXIC_ROWS` and `CLEAN_ROWS` rows of `labels`
-    (doc_id, toxic) that aren't held out.  `predicted` is 1 from a score of
-    `least` on.  Null and empty texts get the score of a text without findings.
-    """
+def learned_grammar(docs: DataFrame, labels: DataFrame, parts: int = 4, part: int = 2) -> Grammar:
+    """Learns from at most `TOXIC_ROWS` and `CLEAN_ROWS` rows of `labels`
+    (doc_id, toxic) that aren't held out, and their texts in `docs`."""
     known = labels.where(~held_out("doc_id", parts, part))
     collect = lambda toxic, rows: [r.text for r in sample_texts(
         docs, known.where(F.col("toxic") == toxic).select("doc_id"), rows).select("text").collect()]
-    grammar = fit(collect(1, TOXIC_ROWS), collect(0, CLEAN_ROWS))
-    terms, weights = sorted(grammar.whole) + sorted(s + "*" for s in grammar.stems), grammar.weights
+    return fit(collect(1, TOXIC_ROWS), collect(0, CLEAN_ROWS))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, parts: int = 4, part: int = 2, least: float = LEAST) -> DataFrame:
+    """doc_id, held_out, score and predicted for every document.
+
+    `predicted` is 1 from a score of `least` on.  Null and empty texts get the
+    score of a text without findings.
+    """
+    grammar = learned_grammar(docs, labels, parts, part)
+    terms, weights = grammar.terms, grammar.weights
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = Grammar(terms, weights)
@@ -188,3 +204,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, parts: int = 4, part: in
                                 "predicted": (scores >= least).astype(int)})
     return docs.select("doc_id", held_out("doc_id", parts, part).alias("held_out"), "text").mapInPandas(
         run, "doc_id bigint, held_out boolean, score double, predicted int")
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, least: float = LEAST) -> DataFrame:
+    """The rows of `docs`, whatever their columns, with a score under `least`."""
+    grammar = learned_grammar(docs, labels)
+    terms, weights = grammar.terms, grammar.weights
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Grammar(terms, weights)
+        for batch in batches:
+            yield batch.filter(pa.array([own.score(t or "") < least for t in batch.column("text").to_pylist()], pa.bool_()))
+    return docs.mapInArrow(run, docs.schema)
