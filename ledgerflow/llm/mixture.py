@@ -71,10 +71,11 @@ def _slots(targets: DataFrame, block_words: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
-        block_words: int = BLOCK_WORDS, whole: bool = False) -> DataFrame:
+        block_words: int = BLOCK_WORDS, whole: bool = False, carry: tuple[str, ...] = ("*",)) -> DataFrame:
     """The mix of `docs` (doc_id, text, source), piece by piece.
 
-    Returns `doc` (the input row, whatever its columns), size, source_no,
+    Returns `doc` (the input row, whatever its columns, or those that `carry`
+    names besides doc_id and source), size, source_no,
     source_size, target, row (a row's number in its source), reading (0 for
     the first time a source is read), slot and taken: the words of one
     document that one slot of the mix holds.  With `whole`, one row holds all
@@ -82,7 +83,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
     that is not taken, or has no words, has one row with taken 0 and no slot.
     The order within a source depends on doc_id alone, so reruns agree.
     """
-    sized = docs.select(F.struct("*").alias("doc"), word_count(F.col("text")).alias("size"))
+    sized = docs.select(F.struct(*carry).alias("doc"), word_count(F.col("text")).alias("size"))
     targets = source_targets(sized.select(F.col("doc.source").alias("source"), "size"), weights, share, most)
     counts = sized.groupBy(F.col("doc.source").alias("source")).agg(F.count("*").alias("rows"))
     # Running sums in two steps, through about sqrt(n) buckets of sqrt(n) rows,
@@ -138,6 +139,6 @@ def mix_report(docs: DataFrame, **options) -> DataFrame:
     Returns doc_id, size, source_size, target (of its source), taken and
     first_slot, one row for each row of `docs`.
     """
-    return (mix(docs, **options).groupBy(F.col("doc.doc_id").alias("doc_id"), "source_no", "row", "size", "source_size", "target")
+    return (mix(docs, carry=("doc_id", "source"), **options).groupBy(F.col("doc.doc_id").alias("doc_id"), "source_no", "row", "size", "source_size", "target")
             .agg(F.sum("taken").alias("taken"), F.min("slot").alias("first_slot"))
             .select("doc_id", "size", "source_size", "target", "taken", "first_slot"))
