@@ -28,7 +28,7 @@ from ..functions.fees import (
 from ..functions.ledger import attr_last, coin_amount, coin_denom, coin_items, exact_amount, has_attr, row_hash
 from ..functions.values import clean_attributes
 from ..sources.schemas import FACT_COLUMNS
-from .flatten import distinct_transactions, explode_events, finish_fact, spread, with_block_time
+from .flatten import distinct_transactions, explode_events, finish_fact, with_block_time
 
 # Valid account attribute types: the prefix followed by one of these names.
 ATTRIBUTE_TYPE_NAMES = ("UNSPECIFIED", "UUID", "JSON", "STRING", "URI", "INT", "FLOAT", "PROTO", "BYTES")
@@ -198,7 +198,7 @@ def fee_candidates(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTyp
         "tx_hash", F.col("height").alias("block_height"), "fee_height", "code", "gas_wanted",
         "fee_amount", "fee_denom", "payer", "events",
     )
-    t = (t if t.isStreaming else spread(t)).withColumn("msg_fee", msg_fee_amount("events", types)).drop("events")
+    t = t.withColumn("msg_fee", msg_fee_amount("events", types)).drop("events")
     t = t.withColumn("needed", needs_msg_fee(F.col("code"), F.col("fee_height"), rules))
     t = t.withColumn("declared", exact_amount("fee_amount", empty_as_zero=False))
     t = t.withColumn("rule", fee_rule(F.col("code"), F.col("fee_height"), F.col("msg_fee"), rules))

@@ -20,8 +20,20 @@ from ..functions.ledger import attrs_as_map, block_timestamp, fee_time_text, iso
 
 def distinct_transactions(txs: DataFrame) -> DataFrame:
     """Distinct delivered transactions: repeated deliveries of one identical
-    row collapse; rows that share a hash but differ stay apart."""
-    return txs.dropDuplicates()
+    row collapse; rows that share a hash but differ stay apart.
+
+    Rows are told apart by a fingerprint of all columns, taken where they are
+    read.  Only it and the columns that the caller goes on to use are shuffled,
+    so events, messages and memos stay put unless they are asked for.
+    """
+    # A null leaves the hash as it was, so where nulls stand is hashed too.
+    nulls = F.array(*[F.col(c).isNull() for c in txs.columns])
+    parts = [*txs.columns, nulls]
+    if "events" in txs.columns:
+        parts.append(F.transform("events", lambda e: F.transform(
+            e["attributes"], lambda a: F.array(a["key"].isNull(), a["value"].isNull()))))
+    return (txs.groupBy(F.xxhash64(*parts).alias("_fingerprint"))
+            .agg(*[F.first(c).alias(c) for c in txs.columns]).drop("_fingerprint"))
 
 
 def block_times(blocks: DataFrame) -> DataFrame:
@@ -45,17 +57,6 @@ def with_block_time(rows: DataFrame, blocks: DataFrame, height_col: str = "block
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the input has fewer partitions
-    than the cluster has cores (a few large files), so per-row work such as
-    value cleaning runs in parallel.  Inputs of many files already have
-    enough partitions and are left as they are, with no shuffle added."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def indexed_events(events: Column | str = "events") -> Column:
     """Events with their position in the transaction, as event_index."""
     ev = F.col(events) if isinstance(events, str) else events
@@ -87,10 +88,9 @@ def explode_events(
         # An event with no type is simply not kept; `exists` must not see a
         # null predicate result.
         t = t.where(F.exists("events", lambda e: F.coalesce(keep(e["event_type"]), F.lit(False))))
-    rows = t.select(*tx_cols, F.explode(ev).alias("ev")).select(
+    return t.select(*tx_cols, F.explode(ev).alias("ev")).select(
         *tx_cols, "ev.event_index", "ev.event_type", "ev.attributes"
     )
-    return rows if t.isStreaming else spread(rows)
 
 
 def finish_fact(
@@ -110,10 +110,14 @@ def finish_fact(
     text = iso_time_text("block_time") if time_text == "iso" else fee_time_text("block_time")
     parts = [text if c == "block_timestamp" else F.col(c) for c in (hash_columns or columns)]
     hashed = timed.withColumn("hash", row_hash(parts))
-    # Equal hashes mean equal rows, so a keys-only distinct (hash aggregate,
-    # no buffers) does the dedup; block_height among the keys lets it reuse
-    # the join's height partitioning.
-    return hashed.select("hash", *columns).distinct()
+    if hashed.isStreaming:
+        return hashed.select("hash", *columns).distinct()
+    # A null and an empty value hash alike, so one hash can stand for several
+    # rows; the smallest (nulls first) is kept.  block_height among the keys
+    # lets this reuse the join's height partitioning.
+    rest = [c for c in columns if c != "block_height"]
+    return (hashed.groupBy("hash", "block_height").agg(F.min(F.struct(*rest)).alias("row"))
+            .select("hash", *[F.col("block_height") if c == "block_height" else F.col("row")[c].alias(c) for c in columns]))
 
 
 def flatten_events(txs: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -90,19 +90,26 @@ class Ledger:
         return X.tx_errors(self.distinct_txs, self.blocks)
 
 
+def _local_warehouse(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder for a job's own stored tables.
 
     It lies under the shared folder the session names in
-    `spark.checkpoint.dir` (else under `spark.sql.warehouse.dir`), so every
-    executor of a cluster can reach it.  Each call gets a fresh subfolder.
+    `spark.checkpoint.dir`, so every executor of a cluster can reach it.
+    Without one a local session uses its warehouse; on a cluster that is an
+    error.  Each call gets a fresh subfolder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         base = jdir.get() if jdir.isDefined() else None
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        base = _local_warehouse(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "ledgerflow", f"{name}-{uuid.uuid4().hex[:12]}")
@@ -115,6 +122,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None) or _local_warehouse(spark)
     sc.setCheckpointDir(os.path.join(base, "ledgerflow-checkpoints"))
     return sc._jsc.sc().getCheckpointDir().get()

@@ -43,8 +43,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def transfer_graph_components(spark: SparkSession, root: str,
@@ -98,8 +98,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
         change, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))), dangling_sum).first()
         ranks = new.drop("old")
         if change < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
 
 
 def fund_flow_rank(spark: SparkSession, root: str, denom: str = "nhash") -> DataFrame:

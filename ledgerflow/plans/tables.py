@@ -93,7 +93,7 @@ def run_extractors(spark: SparkSession, root: str) -> DataFrame:
             parts.append(spark.range(1).select(
                 F.lit(name).alias("extractor"), F.lit(None).cast("long").alias("rows"),
                 F.lit(None).cast("long").alias("min_height"), F.lit(None).cast("long").alias("max_height"),
-                F.lit(str(df)[:500]).alias("error")))
+                F.lit(str(df)).alias("error")))
         else:
             parts.append(df.agg(F.count(F.lit(1)).alias("rows"), F.min("block_height").alias("min_height"),
                                 F.max("block_height").alias("max_height")).select(
