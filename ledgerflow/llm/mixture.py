@@ -129,8 +129,18 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     half of its words are taken, so texts stay whole.  Documents without words
     are kept once.
     """
-    mixed = mix(docs, whole=True, **options).where("taken > 0 AND 2 * taken >= size OR size = 0")
-    return mixed.orderBy("slot", "row").select("doc.*")
+    # The mix is planned on ids; each text then moves to its plan once, and once
+    # more into the mix's order.  Repeated rows are counted, so each has its own plan.
+    key = F.xxhash64("doc_id", "text", "source").alias("key")
+    planned = mix(docs.select("doc_id", "text", "source", key), whole=True, carry=("doc_id", "source", "key"), **options)
+    planned = (planned.where("taken > 0 AND 2 * taken >= size OR size = 0")
+               .select(F.col("doc.key").alias("key"), "source_no", "row", "slot"))
+    nth = F.dense_rank().over(Window.partitionBy("key").orderBy("source_no", "row"))
+    rows = docs.select(F.struct("*").alias("doc"), key).withColumn(
+        "copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+    # Not all of a repeated row's copies need be taken, so copies pair up by rank.
+    return (rows.join(planned.withColumn("nth", nth), "key").where(F.col("copy") - F.col("nth") == 0)
+            .orderBy("slot", "row").select("doc.*"))
 
 
 def mix_report(docs: DataFrame, **options) -> DataFrame:
