@@ -121,7 +121,7 @@ def test_secrets_are_those_of_a_plain_search(spark):
         assert rows[i].base_sha256 == hashlib.sha256(plain.encode()).hexdigest()
     assert rows[4].spans == f"random:4:{4 + len(key)}"
     clean = {r.doc_id: r.text for r in secret_scan.without_secrets(documents(spark, texts)).collect()}
-    assert clean[4] == "key [secret] here" and clean[0].startswith("é [secret]'") and clean[6] == ""
+    assert clean[4] == "key [secret] here" and clean[0].startswith("é [secret]'") and clean[6] is None
 
 
 def test_encoding_equals_the_tokenizers_library(spark):
