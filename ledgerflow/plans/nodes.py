@@ -12,6 +12,7 @@ so no fee rows come from dumps.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,29 @@ def transaction_id_rows(v: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def filter_node_blocks(spark: SparkSession, root: str, tx_types: Sequence[str] = ("lex.marker.v1.EventMarkerAdd",),
+                       block_types: Sequence[str] = ("mint",)) -> DataFrame:
+    """Heights of node dumps with a listed transaction or block-level event."""
+    return heights_with_events(valid_dumps(Ledger(spark, root).node_dumps), tx_types, block_types)
+
+
+def heights_with_events(v: DataFrame, tx_types: Sequence[str], block_types: Sequence[str]) -> DataFrame:
+    """block_height, tx_match and block_match of valid dumps where either holds.
+
+    Results of failed transactions count.  An empty list turns its filter
+    off; with both empty every height is returned.  Several dumps of one
+    height are taken together.
+    """
+    def among(events, types):
+        return F.coalesce(F.exists(events, lambda e: F.coalesce(e["type"].isin(*types), F.lit(False))), F.lit(False)) \
+            if types else F.lit(False)
+
+    in_results = F.coalesce(F.exists("results", lambda r: among(r["events"], tx_types)), F.lit(False))
+    found = v.groupBy("block_height").agg(F.max(in_results).alias("tx_match"),
+                                          F.max(among("block_events", block_types)).alias("block_match"))
+    return found.where("tx_match OR block_match") if tx_types or block_types else found
+
+
 def _results(v: DataFrame) -> DataFrame:
     """One row per transaction result, paired with its raw transaction."""
     r = v.select("block_height", "block_time", "txs", F.posexplode("results").alias("tx_index", "res"))

@@ -10,6 +10,7 @@ import datetime as dt
 import hashlib
 import json
 
+from ledgerflow.plans import nodes
 from ledgerflow.plans.nodes import dump_rejects, transaction_id_rows, valid_dumps
 from ledgerflow.sources.schemas import NODE_DUMPS
 
@@ -45,3 +46,14 @@ def test_invalid_dumps_are_rejected_with_a_reason_and_ids_hash_the_decoded_bytes
     ids = transaction_id_rows(valid_dumps(df)).collect()
     want = {(2000001, i, hashlib.sha256(p).hexdigest().upper(), i < 1) for i, p in enumerate(payloads)}
     assert {(r.block_height, r.position, r.tx_hash, r.has_result) for r in ids} == want
+
+
+def test_heights_are_chosen_by_transaction_or_block_events(spark):
+    rows = [(1, [([("wanted",)],), ([("other",)],)], [("mint",)]), (1, [], []), (2, [([("other",)],)], [("mint",)]),
+            (3, [([(None,)],), (None,)], []), (4, [([("wanted",)],)], [])]
+    dumps = spark.createDataFrame(rows, "block_height long, results array<struct<events: array<struct<type: string>>>>, "
+                                        "block_events array<struct<type: string>>")
+    find = lambda *types: sorted(map(tuple, nodes.heights_with_events(dumps, *types).collect()))
+    assert find(["wanted"], ["mint"]) == [(1, True, True), (2, False, True), (4, True, False)]
+    assert find([], ["mint"]) == [(1, False, True), (2, False, True)]
+    assert [r[0] for r in find([], [])] == [1, 2, 3, 4]
