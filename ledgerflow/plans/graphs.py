@@ -36,8 +36,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
         best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = best.alias("a").join(best.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce("b.label", "a.label")).alias("label"))
+        best = best.checkpoint()  # the join with itself below can't be planned from the aggregate
+        onward = best.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = best.join(onward, "label", "left").select("node", F.least("label", F.coalesce("next", "label")).alias("label"))
         jumped = jumped.checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
