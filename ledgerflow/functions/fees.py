@@ -75,34 +75,30 @@ def msg_fee_event_count(events: Column | str = "events", types: EventTypes = Eve
     return F.size(F.filter(ev, lambda e: e["event_type"] == F.lit(types.msg_fees)))
 
 
-def parse_msg_fees(value: Column) -> Column:
-    """Message-fee JSON as an array of structs; null unless it is a JSON array."""
-    return F.when(F.json_array_length(value).isNotNull(), F.from_json(value, MSG_FEE_SCHEMA))
+def msg_fees_readable(value: Column) -> Column:
+    """Whether the value is a JSON array of objects."""
+    arr = F.when(F.json_array_length(value).isNotNull(), F.from_json(value, MSG_FEE_SCHEMA))
+    return arr.isNotNull() & F.forall(arr, lambda x: x.isNotNull())
 
 
-def msg_fees_readable(value: Column) -> Column:
-    """True when the value is a JSON array whose elements are all objects
-    carrying a `total`."""
-    arr = parse_msg_fees(value)
-    return arr.isNotNull() & F.forall(arr, lambda x: x.isNotNull() & x["total"].isNotNull())
+def msg_fees_complete(value: Column) -> Column:
+    """Whether the value is a JSON array of objects that all carry a `total`."""
+    return msg_fees_readable(value) & F.forall(F.from_json(value, MSG_FEE_SCHEMA), lambda x: x["total"].isNotNull())
 
 
 def msg_fee_amount(events: Column | str = "events", types: EventTypes = EventTypes()) -> Column:
     """The transaction's message fee as decimal(38,0).
 
-    0 with no message-fee event or an empty array; the leading-digit amount
-    of `total` in the first element otherwise; null when the value cannot
-    be read (cut-off JSON, wrong shape, or a total without digits).
+    0 with no message-fee event or an empty array; else the leading-digit
+    amount of `total` in the first element.  Null when the value cannot be
+    read: missing, no JSON array, or a first total that starts with no digit.
     """
     value = msg_fee_value(events, types)
-    arr = parse_msg_fees(value)
-    first_total = F.try_element_at(arr, F.lit(1))["total"]
-    amount = exact_amount(coin_amount(first_total), empty_as_zero=False)
+    elements = F.json_array_length(value)
+    total = F.get_json_object(value, "$[0].total")
     return (
-        F.when(value.isNull(), F.lit(0).cast(DEC))
-        .when(~msg_fees_readable(value), F.lit(None).cast(DEC))
-        .when(F.size(arr) == 0, F.lit(0).cast(DEC))
-        .otherwise(amount)
+        F.when((msg_fee_event_count(events, types) == 0) | (elements == 0), F.lit(0).cast(DEC))
+        .when(elements > 0, exact_amount(coin_amount(total), empty_as_zero=False))
     )
 
 
@@ -132,6 +128,6 @@ def needs_msg_fee(code: Column, fee_height: Column, rules: FeeRules = FeeRules()
 
 __all__ = [
     "EventTypes", "FeeRules", "DEC", "is_success", "msg_fee_value", "msg_fee_event_count",
-    "parse_msg_fees", "msg_fees_readable", "msg_fee_amount", "fee_rule", "charged_fee",
+    "msg_fees_readable", "msg_fees_complete", "msg_fee_amount", "fee_rule", "charged_fee",
     "needs_msg_fee", "attr_last",
 ]

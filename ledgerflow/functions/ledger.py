@@ -50,14 +50,17 @@ def coin_denom(item: Column | str, split: str = "leading") -> Column:
 def exact_amount(col: Column | str, empty_as_zero: bool = True) -> Column:
     """An amount string as `decimal(38,0)`.
 
-    Only 1 to 38 digits convert; anything else is null (the empty string is
-    0 when `empty_as_zero`), so sums never read a malformed amount as money.
+    1 to 38 digits convert.  With `empty_as_zero`, meant for sums over stored
+    amounts, the empty string is 0 and a longer number stops the job: a sum
+    that left it out would be wrong unnoticed.  Without it everything else is
+    null, for callers that report such amounts themselves.
     """
     c = _as_col(col)
     digits = c.rlike(r"\A[0-9]{1,38}\z")
     value = F.when(digits, c.cast("decimal(38,0)"))
     if empty_as_zero:
-        value = value.when(c == "", F.lit(0).cast("decimal(38,0)"))
+        value = value.when(c == "", F.lit(0).cast("decimal(38,0)")).when(
+            c.rlike(r"\A[0-9]{39,}\z"), F.raise_error(F.concat(F.lit("amount over 38 digits: "), c)).cast("decimal(38,0)"))
     return value
 
 

@@ -23,12 +23,13 @@ from ..functions.fees import (
     fee_rule,
     is_success,
     msg_fee_amount,
+    msg_fee_value,
     needs_msg_fee,
 )
 from ..functions.ledger import attr_last, coin_amount, coin_denom, coin_items, exact_amount, has_attr, row_hash
 from ..functions.values import clean_attributes
 from ..sources.schemas import FACT_COLUMNS
-from .flatten import distinct_transactions, explode_events, finish_fact, with_block_time
+from .flatten import distinct_transactions, explode_events, finish_fact, row_fingerprint, with_block_time
 
 # Valid account attribute types: the prefix followed by one of these names.
 ATTRIBUTE_TYPE_NAMES = ("UNSPECIFIED", "UUID", "JSON", "STRING", "URI", "INT", "FLOAT", "PROTO", "BYTES")
@@ -177,28 +178,29 @@ def coin_transfer_rows(txs: DataFrame, split: str = "leading", extra: Sequence[s
     )
 
 
-def coin_transfers(txs: DataFrame, blocks: DataFrame, split: str = "leading") -> DataFrame:
+def coin_transfers(txs: DataFrame, blocks: DataFrame, split: str = "leading", time_as_text: bool = False) -> DataFrame:
     """The coin_transfer table, one row per content hash."""
-    return finish_fact(coin_transfer_rows(txs, split), blocks, _columns("coin_transfer"))
+    return finish_fact(coin_transfer_rows(txs, split), blocks, _columns("coin_transfer"), time_as_text=time_as_text)
 
 
 # ------------------------------------------------------------ fees
 
-def fee_candidates(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes = EventTypes()) -> DataFrame:
+def fee_candidates(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes = EventTypes(),
+                   extra: Sequence[str] = ()) -> DataFrame:
     """Transactions that get a fee row, with the message fee and rule.
 
     A failed transaction with at least one event, or a successful one with
     at least one transfer event.  Columns: tx_hash, block_height, fee_height,
-    code, gas_wanted, fee_amount, fee_denom, payer, msg_fee, needed,
-    declared, rule, charged.
+    code, gas_wanted, fee_amount, fee_denom, payer, `extra` columns carried
+    along, msg_fee_text (as given), msg_fee, needed, declared, rule, charged.
     """
     ok = is_success("code")
     has_row = (~ok & (F.size("events") > 0)) | (ok & F.exists("events", lambda e: e["event_type"].eqNullSafe("transfer")))
     t = txs.where(has_row).select(
         "tx_hash", F.col("height").alias("block_height"), "fee_height", "code", "gas_wanted",
-        "fee_amount", "fee_denom", "payer", "events",
+        "fee_amount", "fee_denom", "payer", *extra, msg_fee_value("events", types).alias("msg_fee_text"),
+        msg_fee_amount("events", types).alias("msg_fee"),
     )
-    t = t.withColumn("msg_fee", msg_fee_amount("events", types)).drop("events")
     t = t.withColumn("needed", needs_msg_fee(F.col("code"), F.col("fee_height"), rules))
     t = t.withColumn("declared", exact_amount("fee_amount", empty_as_zero=False))
     t = t.withColumn("rule", fee_rule(F.col("code"), F.col("fee_height"), F.col("msg_fee"), rules))
@@ -226,18 +228,27 @@ def fees(txs: DataFrame, blocks: DataFrame, rules: FeeRules = FeeRules(), types:
     return finish_fact(rows, blocks, _columns("fees"), time_text="fee")
 
 
+def fee_reject_reason() -> Column:
+    """Why a fee candidate cannot be stored."""
+    return F.when(F.col("needed") & F.col("msg_fee").isNull(), F.lit("bad_msg_fee")).otherwise(F.lit("bad_fee_amount"))
+
+
 def fee_rejects(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes = EventTypes()) -> DataFrame:
-    """Transactions that cannot get a fee row, with the reason."""
-    c = fee_candidates(txs, rules, types)
+    """Distinct transactions that cannot get a fee row, with the reason."""
+    c = fee_candidates(_with_row_id(txs), rules, types, extra=("row_id",))
     return c.where(~fee_row_ok()).select(
         F.lit("fees").alias("source"), "tx_hash", "block_height",
-        F.lit(None).cast("int").alias("event_index"),
-        F.when(F.col("needed") & F.col("msg_fee").isNull(), F.lit("unreadable_msg_fee"))
-        .otherwise(F.lit("bad_fee_amount")).alias("reason"),
-        F.col("fee_amount").alias("detail"),
+        F.lit(None).cast("int").alias("event_index"), fee_reject_reason().alias("reason"),
+        F.when(F.col("needed") & F.col("msg_fee").isNull(), F.col("msg_fee_text"))
+        .otherwise(F.col("fee_amount")).alias("detail"), "row_id",
     ).dropDuplicates()
 
 
+def _with_row_id(txs: DataFrame) -> DataFrame:
+    """Transactions with `row_id`, which tells differing deliveries apart."""
+    return txs if "row_id" in txs.columns else txs.withColumn("row_id", row_fingerprint(txs))
+
+
 # ------------------------------------------------------------ markers
 
 def marker_transfer_family(types: EventTypes = EventTypes()) -> EventFamily:
@@ -291,10 +302,12 @@ def attribute_events(txs: DataFrame, blocks: DataFrame, types: EventTypes = Even
 
 
 def attribute_rejects(txs: DataFrame, types: EventTypes = EventTypes()) -> DataFrame:
-    rows = attribute_event_rows(txs, types).where(~_type_ok())
-    return rows.select(
+    """Attribute events left out for their type, each place in each distinct
+    transaction once."""
+    rows = project_events(_with_row_id(txs), attribute_family(types), tx_cols=("tx_hash", "block_height", "row_id"))
+    return rows.where(~_type_ok()).select(
         F.lit("attributes").alias("source"), "tx_hash", "block_height", "event_index",
-        F.lit("invalid_attribute_type").alias("reason"), F.col("type").alias("detail"),
+        F.lit("bad_attribute_type").alias("reason"), F.col("type").alias("detail"), "row_id",
     ).dropDuplicates()
 
 

@@ -18,6 +18,17 @@ from ..functions.fees import is_success
 from ..functions.ledger import attrs_as_map, block_timestamp, fee_time_text, iso_time_text, row_hash
 
 
+def row_fingerprint(txs: DataFrame) -> Column:
+    """A 64-bit hash that tells differing delivered transactions apart."""
+    # A null leaves the hash as it was, so where nulls stand is hashed too.
+    nulls = F.array(*[F.col(c).isNull() for c in txs.columns])
+    parts = [*txs.columns, nulls]
+    if "events" in txs.columns:
+        parts.append(F.transform("events", lambda e: F.transform(
+            e["attributes"], lambda a: F.array(a["key"].isNull(), a["value"].isNull()))))
+    return F.xxhash64(*parts)
+
+
 def distinct_transactions(txs: DataFrame) -> DataFrame:
     """Distinct delivered transactions: repeated deliveries of one identical
     row collapse; rows that share a hash but differ stay apart.
@@ -26,13 +37,7 @@ def distinct_transactions(txs: DataFrame) -> DataFrame:
     read.  Only it and the columns that the caller goes on to use are shuffled,
     so events, messages and memos stay put unless they are asked for.
     """
-    # A null leaves the hash as it was, so where nulls stand is hashed too.
-    nulls = F.array(*[F.col(c).isNull() for c in txs.columns])
-    parts = [*txs.columns, nulls]
-    if "events" in txs.columns:
-        parts.append(F.transform("events", lambda e: F.transform(
-            e["attributes"], lambda a: F.array(a["key"].isNull(), a["value"].isNull()))))
-    return (txs.groupBy(F.xxhash64(*parts).alias("_fingerprint"))
+    return (txs.groupBy(row_fingerprint(txs).alias("_fingerprint"))
             .agg(*[F.first(c).alias(c) for c in txs.columns]).drop("_fingerprint"))
 
 
@@ -99,17 +104,21 @@ def finish_fact(
     columns: Sequence[str],
     time_text: str = "iso",
     hash_columns: Sequence[str] | None = None,
+    time_as_text: bool = False,
 ) -> DataFrame:
     """Give extracted rows their block time and content hash, one row per hash.
 
     `columns` is the extract column order after `hash`; the row hash runs
     over it with block_timestamp replaced by the exact block time text
-    (`iso` or `fee` form); `hash_columns` hashes a subset instead.
+    (`iso` or `fee` form); `hash_columns` hashes a subset instead.  With
+    `time_as_text`, block_timestamp is that text.
     """
     timed = with_block_time(rows, blocks)
     text = iso_time_text("block_time") if time_text == "iso" else fee_time_text("block_time")
     parts = [text if c == "block_timestamp" else F.col(c) for c in (hash_columns or columns)]
     hashed = timed.withColumn("hash", row_hash(parts))
+    if time_as_text:
+        hashed = hashed.withColumn("block_timestamp", text)
     if hashed.isStreaming:
         return hashed.select("hash", *columns).distinct()
     # A null and an empty value hash alike, so one hash can stand for several

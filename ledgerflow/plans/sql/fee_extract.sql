@@ -13,9 +13,7 @@ parsed AS (
     SELECT *,
            CASE WHEN v IS NULL THEN NULL
                 WHEN json_valid(v) AND json_type(v) = 'ARRAY'
-                     AND len(list_filter(CAST(json_extract(v, '$[*]') AS JSON[]),
-                             lambda x: json_type(x) = 'OBJECT' AND json_type(x, '$.total') IS NOT NULL
-                                       AND json_type(x, '$.total') <> 'NULL')) = json_array_length(v)
+                     AND (json_array_length(v) = 0 OR regexp_matches(json_extract_string(v, '$[0].total'), '^[0-9]'))
                 THEN TRUE ELSE FALSE END AS readable
     FROM candidates
 ),

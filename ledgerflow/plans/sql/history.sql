@@ -1,4 +1,3 @@
--- Coin transfers from height 8,000,000 on.
+-- All coin transfers with every column of their extract.
 -- uses: coin_transfer_extract
-SELECT 'COIN_TRANSFER' AS stream_type, hash, block_height, block_timestamp, tx_hash, amount, denom
-FROM coin_transfer_extract WHERE block_height >= 8000000
+SELECT 'COIN_TRANSFER' AS stream_type, * FROM coin_transfer_extract

@@ -154,6 +154,7 @@ REJECTS = StructType([
     StructField("event_index", IntegerType()),
     StructField("reason", StringType()),
     StructField("detail", StringType()),
+    StructField("row_id", LongType()),
 ])
 
 
