@@ -123,7 +123,7 @@ def charged_fee(rule: Column, gas_wanted: Column, declared: Column, rules: FeeRu
 
 def needs_msg_fee(code: Column, fee_height: Column, rules: FeeRules = FeeRules()) -> Column:
     """Whether the charged fee depends on the message fee."""
-    return is_success(code) & fee_height.between(rules.bad_range_low, rules.bad_range_high)
+    return is_success(code) & F.coalesce(fee_height.between(rules.bad_range_low, rules.bad_range_high), F.lit(False))
 
 
 __all__ = [

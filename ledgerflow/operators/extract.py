@@ -178,9 +178,12 @@ def coin_transfer_rows(txs: DataFrame, split: str = "leading", extra: Sequence[s
     )
 
 
-def coin_transfers(txs: DataFrame, blocks: DataFrame, split: str = "leading", time_as_text: bool = False) -> DataFrame:
-    """The coin_transfer table, one row per content hash."""
-    return finish_fact(coin_transfer_rows(txs, split), blocks, _columns("coin_transfer"), time_as_text=time_as_text)
+def coin_transfers(txs: DataFrame, blocks: DataFrame, split: str = "leading", time_as_text: bool = False,
+                   earliest: Sequence[str] = ()) -> DataFrame:
+    """The coin_transfer table, one row per content hash.  `earliest` adds
+    transaction columns with their smallest value (see `finish_fact`)."""
+    return finish_fact(coin_transfer_rows(txs, split, earliest), blocks, _columns("coin_transfer"),
+                       time_as_text=time_as_text, earliest=earliest)
 
 
 # ------------------------------------------------------------ fees
@@ -213,19 +216,20 @@ def fee_row_ok() -> Column:
     return ~(F.col("needed") & F.col("msg_fee").isNull()) & F.col("charged").isNotNull()
 
 
-def fees(txs: DataFrame, blocks: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes = EventTypes()) -> DataFrame:
+def fees(txs: DataFrame, blocks: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes = EventTypes(),
+         earliest: Sequence[str] = ()) -> DataFrame:
     """The fees table: the fee charged per transaction and its payer.
 
     Transactions whose needed message fee cannot be read are left out here
     and reported by `fee_rejects`.
     """
-    c = fee_candidates(txs, rules, types)
+    c = fee_candidates(txs, rules, types, earliest)
     rows = c.where(fee_row_ok()).select(
-        "tx_hash", "block_height",
+        "tx_hash", "block_height", *earliest,
         F.col("charged").cast("string").alias("fee"),
         "fee_denom", F.col("payer").alias("sender"),
     )
-    return finish_fact(rows, blocks, _columns("fees"), time_text="fee")
+    return finish_fact(rows, blocks, _columns("fees"), time_text="fee", earliest=earliest)
 
 
 def fee_reject_reason() -> Column:
@@ -261,9 +265,11 @@ def marker_supply_family(types: EventTypes = EventTypes()) -> EventFamily:
                                       if c not in ("event_type", "block_height", "block_timestamp", "tx_hash")])
 
 
-def marker_transfers(txs: DataFrame, blocks: DataFrame, types: EventTypes = EventTypes()) -> DataFrame:
+def marker_transfers(txs: DataFrame, blocks: DataFrame, types: EventTypes = EventTypes(),
+                     earliest: Sequence[str] = ()) -> DataFrame:
     """The marker_transfer table: one row per marker Transfer event."""
-    return finish_fact(project_events(txs, marker_transfer_family(types)), blocks, _columns("marker_transfer"))
+    rows = project_events(txs, marker_transfer_family(types), tx_cols=("tx_hash", "block_height", *earliest))
+    return finish_fact(rows, blocks, _columns("marker_transfer"), earliest=earliest)
 
 
 def marker_supply(txs: DataFrame, blocks: DataFrame, types: EventTypes = EventTypes()) -> DataFrame:

@@ -105,13 +105,16 @@ def finish_fact(
     time_text: str = "iso",
     hash_columns: Sequence[str] | None = None,
     time_as_text: bool = False,
+    earliest: Sequence[str] = (),
 ) -> DataFrame:
     """Give extracted rows their block time and content hash, one row per hash.
 
     `columns` is the extract column order after `hash`; the row hash runs
     over it with block_timestamp replaced by the exact block time text
     (`iso` or `fee` form); `hash_columns` hashes a subset instead.  With
-    `time_as_text`, block_timestamp is that text.
+    `time_as_text`, block_timestamp is that text.  `earliest` names further
+    columns of `rows`, outside the hash; each result row has the smallest
+    value among the rows it stands for.
     """
     timed = with_block_time(rows, blocks)
     text = iso_time_text("block_time") if time_text == "iso" else fee_time_text("block_time")
@@ -125,8 +128,9 @@ def finish_fact(
     # rows; the smallest (nulls first) is kept.  block_height among the keys
     # lets this reuse the join's height partitioning.
     rest = [c for c in columns if c != "block_height"]
-    return (hashed.groupBy("hash", "block_height").agg(F.min(F.struct(*rest)).alias("row"))
-            .select("hash", *[F.col("block_height") if c == "block_height" else F.col("row")[c].alias(c) for c in columns]))
+    return (hashed.groupBy("hash", "block_height").agg(F.min(F.struct(*rest)).alias("row"), *[F.min(c).alias(c) for c in earliest])
+            .select("hash", *[F.col("block_height") if c == "block_height" else F.col("row")[c].alias(c) for c in columns],
+                    *earliest))
 
 
 def flatten_events(txs: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ..functions.fees import DEC, is_success
 from ..functions.ledger import exact_amount
 from ..operators import accounts as A
+from ..operators import extract as X
 from ..operators.flatten import with_block_time
-from .context import EXCHANGE, REPORT_DAY, SPAN_END, SPAN_START, Ledger
+from .context import EXCHANGE, FEE_COLLECTOR, REPORT_DAY, SPAN_END, SPAN_START, Ledger
 
 
 def transfers_in(spark: SparkSession, root: str, address: str = EXCHANGE,
@@ -147,3 +148,58 @@ def new_accounts_daily(spark: SparkSession, root: str) -> DataFrame:
     # One row per calendar day: the running total runs over a table bounded
     # by the number of days, not by the data.
     return daily.withColumn("cumulative", F.sum("new_accounts").over(w).cast("long"))
+
+
+def fee_reconciliation(spark: SparkSession, root: str, collector: str = FEE_COLLECTOR) -> DataFrame:
+    """Per transaction and denom: the fee charged, what the fee collector
+    received in it, and the difference.  Either side may be missing."""
+    L = Ledger(spark, root)
+    zero = F.lit(0).cast(DEC)
+    charged = L.fees.select("tx_hash", F.col("fee_denom").alias("denom"), "block_height",
+                            exact_amount("fee").alias("charged"), zero.alias("collected"))
+    collected = L.coin_transfer.where(F.col("recipient") == collector).select(
+        "tx_hash", "denom", "block_height", zero.alias("charged"), exact_amount("amount").alias("collected"))
+    total = lambda c: F.coalesce(F.sum(c), zero).cast(DEC).alias(c)
+    return charged.unionByName(collected).groupBy("tx_hash", "denom").agg(
+        F.min("block_height").alias("block_height"), total("charged"), total("collected"),
+    ).withColumn("difference", (F.col("collected") - F.col("charged")).cast(DEC))
+
+
+def _with_arrival(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`rows` (block_height, block_timestamp, received_at: first arrival of
+    their transaction) with `arrived`, when their block header was there too."""
+    headers = blocks.groupBy(F.col("height").alias("block_height"), F.col("block_time").cast("timestamp").alias("block_timestamp")) \
+        .agg(F.min("received_at").alias("header_at"))
+    both = F.col("received_at").isNotNull() & F.col("header_at").isNotNull()
+    return rows.join(headers, ["block_height", "block_timestamp"]).withColumn(
+        "arrived", F.when(both, F.greatest("received_at", "header_at")))
+
+
+def report_restatements(spark: SparkSession, root: str, lag: str = "1 hour", denom: str = "nhash") -> DataFrame:
+    """Daily watchlist figures that blocks arriving late have changed.
+
+    A day's report is published `lag` after the day ends, from what had arrived
+    before.  One row for each watched address and day whose net flow or fees
+    are different now, with the published and the current figures.
+    """
+    L = Ledger(spark, root)
+    came = ("received_at",)
+    day = F.to_date("block_timestamp")
+    known = F.coalesce(F.col("arrived") < day.cast("timestamp") + F.expr(f"INTERVAL 1 DAY + INTERVAL {lag}"), F.lit(False))
+    zero = F.lit(0).cast(DEC)
+    transfers = _with_arrival(X.coin_transfers(L.txs, L.blocks, earliest=came).where(F.col("denom") == denom), L.blocks)
+    fees = _with_arrival(X.fees(L.txs, L.blocks, L.rules, L.types, earliest=came).where(F.col("fee_denom") == denom), L.blocks)
+    flows = A.transfer_legs(transfers.withColumn("day", day).withColumn("known", known), extra=["day", "known"]) \
+        .select("address", "day", "known", F.col("delta").alias("flow"), zero.alias("fee"))
+    paid = fees.select(F.col("sender").alias("address"), day.alias("day"), known.alias("known"), zero.alias("flow"),
+                       exact_amount("fee").alias("fee"))
+    def total(column: str, published: bool = False) -> F.Column:
+        value = F.when(F.col("known"), F.col(column)) if published else F.col(column)
+        return F.coalesce(F.sum(value), zero).cast(DEC)
+    figures = (flows.unionByName(paid).join(L.watch_accounts.select("address").distinct(), "address", "left_semi")
+               .groupBy("address", "day").agg(
+                   total("flow", True).alias("published_net_flow"), total("flow").alias("net_flow"),
+                   total("fee", True).alias("published_fees"), total("fee").alias("total_fees"))
+               .where("published_net_flow <> net_flow OR published_fees <> total_fees"))
+    return L.watch_accounts.select("address", "label").distinct().join(figures, "address").select(
+        "address", "label", "day", "published_net_flow", "net_flow", "published_fees", "total_fees")

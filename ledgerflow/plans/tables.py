@@ -6,7 +6,7 @@ Each job takes (spark, folder, parameters) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from ..functions.ledger import (
 from ..functions.values import clean_value
 from ..operators import extract as X
 from ..operators.flatten import explode_events, flatten_events as flatten_op, with_block_time
-from .context import FEE_COLLECTOR, Ledger
+from .context import FEE_COLLECTOR, Ledger, scratch_dir
 
 
 # ------------------------------------------------------------ the stored tables
@@ -77,32 +77,34 @@ def marker_add_events(spark: SparkSession, root: str) -> DataFrame:
     return X.family_table(L.txs, L.blocks, family)
 
 
-def run_extractors(spark: SparkSession, root: str) -> DataFrame:
-    """Run the built-in extractors plus a user-declared family (marker Add)
-    side by side; one row per extractor with its row count and height range,
-    or the error that stopped it."""
+def run_extractors(spark: SparkSession, root: str, extractors: Mapping[str, X.Extractor] | None = None) -> DataFrame:
+    """Run extractors side by side, by default the built-in ones and a
+    user-declared family (marker Add).
+
+    Each table is written by a job of its own under its name, so an extractor
+    that fails, even while it runs, leaves the others' tables whole.  Returns
+    one row per extractor: rows, height range and folder, or the error.
+    """
     L = Ledger(spark, root)
-    extractors = dict(X.builtin_extractors(L.rules, L.types))
-    add = X.EventFamily({L.types.marker("Add"): {"denom": "denom", "amount": "amount",
-                                                 "administrator": "administrator"}})
-    extractors["marker_add"] = lambda t, b: X.family_table(t, b, add)
-    results = X.run_extractors(L.txs, L.blocks, extractors)
-    parts = []
-    for name, df in results.items():
-        if isinstance(df, Exception):
-            parts.append(spark.range(1).select(
-                F.lit(name).alias("extractor"), F.lit(None).cast("long").alias("rows"),
-                F.lit(None).cast("long").alias("min_height"), F.lit(None).cast("long").alias("max_height"),
-                F.lit(str(df)).alias("error")))
-        else:
-            parts.append(df.agg(F.count(F.lit(1)).alias("rows"), F.min("block_height").alias("min_height"),
-                                F.max("block_height").alias("max_height")).select(
-                F.lit(name).alias("extractor"), "rows", "min_height", "max_height",
-                F.lit(None).cast("string").alias("error")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if extractors is None:
+        add = X.EventFamily({L.types.marker("Add"): {"denom": "denom", "amount": "amount",
+                                                     "administrator": "administrator"}})
+        extractors = {**X.builtin_extractors(L.rules, L.types), "marker_add": lambda t, b: X.family_table(t, b, add)}
+    folder = scratch_dir(spark, "extracts")
+    found = []
+    for name, table in X.run_extractors(L.txs, L.blocks, extractors).items():
+        path = f"{folder}/{name}"
+        try:
+            if isinstance(table, Exception):
+                raise table
+            table.write.parquet(path)
+            rows = spark.read.schema(table.schema).parquet(path).agg(
+                F.count(F.lit(1)), F.min("block_height"), F.max("block_height")).first()
+            found.append((name, *rows, path, None))
+        except Exception as error:
+            found.append((name, None, None, None, None, str(error)))
+    return spark.createDataFrame(
+        found, "extractor string, rows bigint, min_height bigint, max_height bigint, path string, error string")
 
 
 # ------------------------------------------------------------ blocks

@@ -24,7 +24,7 @@ def scratch():
 def model_attributes(rows):
     """Single-threaded fold of the events in (height, tx, event) order."""
     state = {}
-    for r in sorted(rows, key=lambda r: (r.block_height, r.tx_index, r.event_index)):
+    for r in sorted(rows, key=lambda r: (r.block_height, r.tx_index, r.tx_hash, r.event_index)):
         key = (r.account, r.name)
         entries = state.setdefault(key, [])
         if r.kind == "Add":
@@ -56,6 +56,15 @@ def test_attribute_state_matches_model_in_batches_and_on_replay(spark, sf001):
     after = merge_attribute_state(spark, events.where(F.col("block_height") >= cut), path)
     assert as_set(after) == want
     assert as_set(merge_attribute_state(spark, events.where(F.col("block_height") >= cut), path)) == want
+    assert as_set(merge_attribute_state(spark, events, path)) == want  # all of them again
+
+
+def test_late_attribute_events_give_the_state_of_one_ordered_pass(spark, sf001):
+    L = Ledger(spark, sf001)
+    events = attribute_events_ordered(L.txs, L.types)
+    path = scratch()
+    merge_attribute_state(spark, events.where("block_height % 2 = 1"), path)
+    assert as_set(merge_attribute_state(spark, events.where("block_height % 2 = 0"), path)) == model_attributes(events.collect())
 
 
 def test_metadata_state_in_batches_equals_one_pass_and_replay_changes_nothing(spark, sf001):
