@@ -1,9 +1,9 @@
 """Scoring texts with a language model trained on the corpus itself.
 
-Word counts cover all training texts.  The recurrent network learns from every
-`TRAIN_ONE_IN`th of them, in rounds: trainers start from the same weights, read
-their own texts and their weights are averaged, so more text means more trainers
-and not longer ones.
+Word counts cover all training texts, and the recurrent network learns from each
+of them once, in rounds: trainers start from the same weights, read their own
+texts and their weights are averaged, so more text means more trainers and not
+longer ones.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from .stored import stored
 from .words import LOWER, Words, slices
 
 TABLE_WORDS = 1 << 17        # most frequent words whose counts every task holds
-TRAIN_ONE_IN = 16
-TRAIN_WORDS = 2_000_000      # the network reads this many words at least, if there are so many
 TRAINER_WORDS = 400_000      # words that one trainer reads in a round
 ROUNDS = 3
 SCORED_WORDS = 3_000_000     # words that a task scores side by side
@@ -93,12 +91,11 @@ def _with_ends(symbols: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarra
 
 
 def train(texts: DataFrame, known: Vocabulary) -> R.Model:
-    """The network, trained on a share of `texts` (doc_id, text)."""
+    """The network, trained on all `texts` (doc_id, text): one trainer reads each, in one round."""
     spark = texts.sparkSession
     weights = R.Model.untrained(known.symbol_counts).flat
-    one_in = max(1, min(TRAIN_ONE_IN, known.tokens // TRAIN_WORDS))
-    trainers = max(1, round(known.tokens / one_in / ROUNDS / TRAINER_WORDS))
-    pick = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(one_in * ROUNDS))
+    trainers = max(1, round(known.tokens / ROUNDS / TRAINER_WORDS))
+    pick = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(ROUNDS))
     words = spark.sparkContext.broadcast(known)
     for turn in range(ROUNDS if known.tokens else 0):
         start = spark.sparkContext.broadcast(weights)

@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerflow.llm import bpe, jobs, language_model, main_text, mixture, quality, secret_scan, spot_signatures, toxicity
+from ledgerflow.llm import bpe, jobs, language_model, main_text, mixture, quality, recurrent_model, secret_scan
+from ledgerflow.llm import spot_signatures, toxicity
 from ledgerflow.llm import top_inner_products as top
-from ledgerflow.llm.words import Words, slices
+from ledgerflow.llm.words import Words, slices, word_hash
 
 SCHEMA = "doc_id long, text string, source string, size string, slot int"
 
@@ -169,6 +170,18 @@ def test_model_beats_word_counts_on_held_out_texts(spark, sf001):
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
 
 
+def test_network_learns_from_every_text(spark):
+    words = [f"w{i}" for i in range(recurrent_model.HEAD_WORDS)]
+    shapes = np.zeros(recurrent_model.SHAPES, dtype=np.int64)
+    # Counts as of a large table; each text has a word of another class.
+    known = language_model.Vocabulary(np.array([word_hash(w) for w in words], dtype=np.uint64), np.full(len(words), 15_000),
+                                      1000, 32_000_000, len(words), shapes, shapes)
+    texts = [" ".join([w] * 30) for w in words[::recurrent_model.CLASS_WORDS]]
+    before = recurrent_model.Model.untrained(known.symbol_counts).within_bias
+    after = language_model.train(documents(spark, texts), known).within_bias
+    assert (before != after).any(axis=1).all()
+
+
 @pytest.mark.parametrize("job, label", [(jobs.document_quality, "quality"), (jobs.document_toxicity, "toxic")])
 def test_labels_are_met_on_held_out_documents(spark, sf01, job, label):
     truth = {r.doc_id: r[label] for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
