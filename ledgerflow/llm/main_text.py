@@ -5,7 +5,7 @@ lines far apart, an article is many long lines close together.  Text lengths
 are summed over a sliding window of lines; the text between a surge of these
 sums and the next dive is kept.  Lines that markup itself calls a menu, an
 advert and the like count as empty, and lines inside an article element count
-as long, however short their text is.
+as long, however short their text is, and are all kept.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 WINDOW = 3       # lines summed on either side of a line, itself included
 SURGE = 80       # summed characters at which text begins
 ARTICLE_LINE = SURGE
-KEPT_SHARE = 0.4  # further stretches are kept from this share of the longest on
+KEPT_SHARE = 0.4  # stretches outside an article are kept from this share of the longest on
 
 UNSEEN = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|title"
 SIDE_PARTS = frozenset("nav footer aside form button menu dialog head".split())
@@ -40,14 +40,14 @@ HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?P<name>{UNSEEN})\b[^>]*>.*?(?:</(?P=
 TAG = re.compile(r"""<(?:(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^<>"']++|"[^"]*"|'[^']*')*+)>|[!?/][^>]*>)""")
 
 
-def lines_of(page: str) -> list[tuple[str, int]]:
-    """Lines of a page with the lengths that count for them.
+def lines_of(page: str) -> list[tuple[str, int, bool]]:
+    """Lines of a page, the lengths that count for them and whether they are in an article.
 
     Block elements end a line; borders of other than paragraph-like elements
     add an empty one.  Text of links and of side parts counts as empty.
     """
     page = HIDDEN.sub(" ", page)
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked = 0
     open_tags: list[tuple[str, bool, bool]] = []  # name, inside a side part, inside an article
@@ -59,7 +59,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not side:
             size = max(0, len(text) - linked)
-            lines.append((text, max(size, ARTICLE_LINE) if article else size))
+            lines.append((text, max(size, ARTICLE_LINE) if article else size, article))
         parts.clear()
         linked = 0
 
@@ -91,7 +91,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
                 now_side = True
             open_tags.append((name, now_side, base_article or name in ("article", "main")))
         if name not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "ul", "ol", "pre"):
-            lines.append(("", 0))
+            lines.append(("", 0, False))
         side, article = open_tags[-1][1:] if open_tags else (False, False)
     parts.append(page[at:])
     end_line()
@@ -101,7 +101,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
 def main_text(page: str) -> str:
     """The article of a page, its blocks joined by an empty line; "" if none."""
     lines = lines_of(page)
-    sizes = [size for _, size in lines]
+    sizes = [size for _, size, _ in lines]
     half = WINDOW // 2
     sums = [sum(sizes[max(0, i - half):i + half + 1]) for i in range(len(sizes))]
     stretches, start = [], None
@@ -116,7 +116,8 @@ def main_text(page: str) -> str:
     if not stretches:  # a page of a few short lines
         stretches = [(sum(sizes), 0, len(sizes))]
     least = KEPT_SHARE * max(stretches)[0]
-    return "\n\n".join(text for total, a, b in stretches if total >= least for text, _ in lines[a:b] if text)
+    return "\n\n".join(text for total, a, b in stretches if total >= least or any(article for *_, article in lines[a:b])
+                       for text, *_ in lines[a:b] if text)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

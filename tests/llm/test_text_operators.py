@@ -157,6 +157,13 @@ def test_page_keeps_its_article_alone():
     assert [main_text.main_text(x) for x in ("", "<", "<p", "<!--", "</div></p>")][:1] == [""]
 
 
+def test_page_keeps_short_parts_of_its_article():
+    long = "A sentence of the article. " * 200
+    page = (f"<article><p>{long}</p><div class=ad><div>Buy</div></div><p>The end.</p>"
+            "<table><tr><td>one</td></tr><tr><td>two</td></tr></table><div><div><div><p>Note.</p></div></div></div></article>")
+    assert main_text.main_text(page) == "\n\n".join([long.strip(), "The end.", "one", "two", "Note."])
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = language_model.language_model_scores(docs).collect()
