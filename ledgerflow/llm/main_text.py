@@ -24,13 +24,23 @@ KEPT_SHARE = 0.4  # stretches outside an article are kept from this share of the
 
 UNSEEN = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|title"
 SIDE_PARTS = frozenset("nav footer aside form button menu dialog head".split())
-# Words in class, id or role that mark a part as not being the article.
-SIDE_WORDS = re.compile(
-    r"(?<![a-z])(?:nav|navbar|navigation|menu|breadcrumbs?|sidebar|aside|footer|masthead|banner|cookies?|consent|notices?|"
-    r"alert|ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo|comments?|replies|respond|disqus|discussion|"
-    r"share|sharing|social|related|recommended|newsletter|subscribe|subscription|popup|modal|widget|pagination|pager|"
-    r"login|signup|search|complementary|contentinfo|skip)(?![a-z])", re.I)
-HEADER_WORDS = re.compile(r"(?<![a-z])(?:header|topbar)(?![a-z])", re.I)
+# Names in class, id or role that mark a part as not being the article.  A name
+# counts as a whole: "site-footer" does, "has-sidebar" doesn't.
+SIDE = ("nav|navbar|navigation|menu|breadcrumbs?|sidebar|aside|footer|masthead|banner|cookies?|consent|notices?|"
+        "alert|ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo|comments?|replies|respond|disqus|discussion|"
+        "share|sharing|social|related|recommended|newsletter|subscribe|subscription|popup|modal|widget|pagination|pager|"
+        "login|signup|search|complementary|contentinfo|skip")
+HEADER = "header|topbar"
+PLACE = ("site|main|global|top|bottom|left|right|primary|secondary|inner|box|bar|list|links?|buttons?|icons?|form|slot|unit|"
+         "section|area|block|posts?|articles|stories|container|wrapper|x")
+
+
+def _names(words: str) -> re.Pattern:
+    """Whole names made of `words` and of words for a place or a kind of box."""
+    return re.compile(rf"(?<!\S)(?:(?:page|{PLACE})[-_\d]+)*(?:{words})(?:[-_\d]+(?:{words}|{PLACE}))*[-_\d]*(?!\S)", re.I)
+
+
+SIDE_NAMES, HEADER_NAMES = _names(SIDE), _names(HEADER)
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -44,22 +54,28 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
     """Lines of a page, the lengths that count for them and whether they are in an article.
 
     Block elements end a line; borders of other than paragraph-like elements
-    add an empty one.  Text of links and of side parts counts as empty.
+    add an empty one.  Text of links and of side parts counts as empty.  An
+    article is no side part, whatever its names, nor is a part that holds one;
+    only elements such as aside stay side parts unless they hold a main element.
     """
     page = HIDDEN.sub(" ", page)
     lines: list[tuple[str, int, bool]] = []
+    sides: list[list | None] = []  # innermost possible side part of each line
     parts: list[str] = []
     linked = 0
-    open_tags: list[tuple[str, bool, bool]] = []  # name, inside a side part, inside an article
-    side = article = False
+    # Name, innermost possible side part, inside an article.  A side part is
+    # [the one around it, whether its element says so, whether it holds an article].
+    open_tags: list[tuple[str, list | None, bool]] = []
+    side, article = None, False
     in_link = False
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text and not side:
+        if text:
             size = max(0, len(text) - linked)
             lines.append((text, max(size, ARTICLE_LINE) if article else size, article))
+            sides.append(side)
         parts.clear()
         linked = 0
 
@@ -85,17 +101,29 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
             if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()  # their end tags may be left out
             names = " ".join(filter(None, (x for m in NAMED.findall(tag[3]) for x in m))) if tag[3] else ""
-            base_side, base_article = open_tags[-1][1:] if open_tags else (False, False)
-            now_side = base_side or name in SIDE_PARTS or bool(names and name not in ("html", "body", "main") and SIDE_WORDS.search(names))
-            if not base_article and (name == "header" or names and name not in ("html", "body") and HEADER_WORDS.search(names)):
-                now_side = True
+            now_side, base_article = open_tags[-1][1:] if open_tags else (None, False)
+            if name in ("article", "main"):
+                around = now_side
+                while around:
+                    around[2] |= name == "main" or not around[1]
+                    around = around[0]
+            elif name in SIDE_PARTS or names and name not in ("html", "body") and SIDE_NAMES.search(names) or not base_article and (
+                    name == "header" or names and name not in ("html", "body") and HEADER_NAMES.search(names)):
+                now_side = [now_side, name in SIDE_PARTS and name != "form", False]
             open_tags.append((name, now_side, base_article or name in ("article", "main")))
         if name not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "ul", "ol", "pre"):
             lines.append(("", 0, False))
-        side, article = open_tags[-1][1:] if open_tags else (False, False)
+            sides.append(None)
+        side, article = open_tags[-1][1:] if open_tags else (None, False)
     parts.append(page[at:])
     end_line()
-    return lines
+    return [line for line, side in zip(lines, sides) if not _left_out(side)]
+
+
+def _left_out(side: list | None) -> bool:
+    while side and side[2]:
+        side = side[0]
+    return side is not None
 
 
 def main_text(page: str) -> str:

@@ -164,6 +164,16 @@ def test_page_keeps_short_parts_of_its_article():
     assert main_text.main_text(page) == "\n\n".join([long.strip(), "The end.", "one", "two", "Note."])
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><p>{}</p></div>', '<div id="search-content"><p>{}</p></div>',
+    '<article class="post comments-open"><p>{}</p></article>', '<article class="widget"><p>{}</p></article>',
+    '<div class="sidebar"><div class="has-header"><article><p>{}</p></article></div></div>', '<form><main><p>{}</p></main></form>',
+    '<div class="site-footer">{0}</div><div id="ad-1">{0}</div><aside><article>{0}</article></aside><main><p>{0}</p></main>'])
+def test_names_of_wrappers_do_not_hide_the_article(page):
+    long = "A sentence of the article that is long enough to be taken for running text by its length."
+    assert main_text.main_text(page.format(long)) == long
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = language_model.language_model_scores(docs).collect()
