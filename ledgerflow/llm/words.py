@@ -123,7 +123,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(words.hash)
     sums = np.zeros(n, dtype=np.uint64)
     short = (counts > 0) & (counts < size)
-    for k in range(size):
+    for k in range(min(size, n)):
         part = words.hash[k:] * np.uint64(2 * 0x632BE59BD9B4E019 * (k + 1) + 1 & 0xFFFFFFFFFFFFFFFF)
         sums[:n - k] += part ^ (part >> np.uint64(29))
     last = words.first[1:][words.row]

@@ -19,7 +19,7 @@ import pytest
 from ledgerflow.llm import bpe, jobs, language_model, main_text, mixture, quality, recurrent_model, secret_scan
 from ledgerflow.llm import spot_signatures, toxicity
 from ledgerflow.llm import top_inner_products as top
-from ledgerflow.llm.words import Words, slices, word_hash
+from ledgerflow.llm.words import Words, shingles, slices, word_hash
 
 SCHEMA = "doc_id long, text string, source string, size string, slot int"
 
@@ -46,6 +46,12 @@ def test_words_are_those_of_a_plain_split():
     assert found == [(t or "").encode().split() for t in texts]
 
 
+def test_short_texts_have_the_same_shingles_alone_as_together():
+    texts = pa.array(["one two", "one two three", "", "a b c d e f"])
+    found = [[shingles(Words(data, offsets), 5)[0].tolist() for _, _, data, offsets in slices(texts, limit)] for limit in (1, 1000)]
+    assert len(found[1]) == 1 and sum(found[0], []) == found[1][0]
+
+
 def test_edits_use_the_next_document_and_keep_likeness(spark):
     texts = odd_texts()
     rows = {r.doc_id: r for r in spot_signatures.edit_report(documents(spark, texts), 4).collect()}
