@@ -164,9 +164,17 @@ def with_next(docs: DataFrame, partitions: int) -> DataFrame:
     lowest = -(1 << 63)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("doc_id", F.lit(lowest)).alias("at"))
-    # Values that split the ids evenly; each is the id of a row, the first of its part.
+    # Values that split the ids about evenly.  They are doubles, so large ids are rounded.
     cuts = docs.select("at").approxQuantile("at", [i / partitions for i in range(partitions)], 0.2 / partitions)
-    bounds = np.unique(np.array([int(x) for x in cuts], dtype=np.int64))
+    near = np.unique(np.array([min(int(x), -lowest - 1) for x in cuts], dtype=np.int64))
+
+    @F.pandas_udf("int")
+    def rough(at: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(near, at.to_numpy(), side="right"))
+
+    # The first id of each part.
+    firsts = docs.groupBy(rough("at").alias("part")).agg(F.min("at").alias("at")).collect()
+    bounds = np.array(sorted(row["at"] for row in firsts), dtype=np.int64)
 
     @F.pandas_udf("array<int>")
     def parts(at: pd.Series) -> pd.Series:
@@ -204,13 +212,18 @@ def edit_report(docs: DataFrame, partitions: int | None = None) -> DataFrame:
             "near_edited": [likeness(a, b) for a, b in zip(own, changed)],
             "near_next": [likeness(a, b) for a, b in zip(own, own[1:])]})
 
+    def ended(part: int | None, closed: bool) -> None:
+        if not closed:
+            raise RuntimeError(f"part {part} of the documents ends without the first row of the next part")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
-        size, part, closed = 0, None, False
+        size, part, closed = 0, None, True
         for batch in batches:
             ids = [None if pd.isna(i) else int(i) for i in batch["doc_id"]]
             for p, i, text, guest in zip(batch["part"], ids, batch["text"], batch["guest"]):
                 if p != part:
+                    ended(part, closed)
                     held, size, part, closed = [], 0, p, False
                 if closed:  # more rows with the id of the guest
                     continue
@@ -220,6 +233,8 @@ def edit_report(docs: DataFrame, partitions: int | None = None) -> DataFrame:
                 if len(held) > 1 and (closed or size > 1 << 20):
                     yield report(held)
                     held, size = held[-1:], len(text)
+        ended(part, closed)
+
     return with_next(docs, partitions).mapInPandas(
         run, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
              "edited_fingerprint string, near_edited double, near_next double")

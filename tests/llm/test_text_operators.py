@@ -65,6 +65,17 @@ def test_edits_use_the_next_document_and_keep_likeness(spark):
     assert len({rows[i].fingerprint for i in copies}) == 1 and rows[copies[-2]].near_next == 1
 
 
+def test_edits_keep_documents_with_large_ids(spark):
+    rng = random.Random(4)
+    ids = sorted([-(1 << 63), (1 << 63) - 1, *(rng.randrange(-(1 << 63), 1 << 63) for _ in range(60))])
+    docs = spark.createDataFrame([(i, f"text {i} of the table") for i in ids], "doc_id long, text string")
+    rows = {r.doc_id: r.edited_sha256 for r in spot_signatures.edit_report(docs, 4).collect()}
+    assert sorted(rows) == ids
+    for i, after in zip(ids, [*ids[1:], ids[0]]):
+        text, k = f"text {i} of the table", len(f"text {i} of the table") // 4
+        assert rows[i] == hashlib.sha256((text[:len(text) - k] + f"text {after}"[:k]).encode()).hexdigest()
+
+
 def test_similar_fingerprints_are_found(spark):
     rng = random.Random(1)
     base = " ".join("the " + "".join(rng.choices("abcdefg", k=5)) + " house" for _ in range(50))
