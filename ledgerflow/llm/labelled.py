@@ -15,7 +15,9 @@ def sample_texts(docs: DataFrame, chosen: DataFrame, rows: int) -> DataFrame:
     """Texts of at most `rows` of the `chosen` documents (doc_id and labels).
 
     The ids with the smallest hashes are taken, so the sample is random but
-    the same in each run.  It is bounded, hence safe to broadcast and collect.
+    the same in each run.  Of rows that share an id one is taken, also by its
+    hash.  The sample is bounded, hence safe to broadcast and collect.
     """
     few = chosen.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id", F.lit("sample"))).limit(rows)
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(few), "doc_id")
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(few), "doc_id")
+            .groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("text")))

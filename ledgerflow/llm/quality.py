@@ -135,6 +135,16 @@ def fit(good: np.ndarray, mixed: np.ndarray, seed: int = 0) -> Network:
     return model
 
 
+def sample_features(docs: DataFrame, chosen: DataFrame, rows: int) -> np.ndarray:
+    """Features of at most `rows` of the `chosen` documents, in order of doc_id."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(list(features(batch.column("text"))), pa.list_(pa.float32()))], names=["doc_id", "x"])
+    found = sample_texts(docs, chosen, rows).select("doc_id", "text").mapInArrow(run, "doc_id bigint, x array<float>").toArrow()
+    return np.array(found.sort_by("doc_id")["x"].to_pylist(), dtype=np.float32).reshape(-1, FEATURES)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, parts: int = 3, part: int = 1) -> DataFrame:
     """doc_id, held_out, score and predicted for every document.
 
@@ -144,10 +154,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, parts: int = 3, part: int
     Without any good example all scores are 0.5.
     """
     trusted = labels.where((F.col("quality") == 1) & ~held_out("doc_id", parts, part)).select("doc_id")
-    collect = lambda chosen, rows: features(pa.array(
-        [r.text for r in sample_texts(docs, chosen, rows).select("text").collect()], type=pa.large_string()))
-    good = collect(trusted, POSITIVE_ROWS)
-    mixed = collect(docs.where(~held_out("doc_id", parts, part)).select("doc_id"), UNLABELLED_ROWS)
+    good = sample_features(docs, trusted, POSITIVE_ROWS)
+    mixed = sample_features(docs, docs.where(~held_out("doc_id", parts, part)).select("doc_id"), UNLABELLED_ROWS)
     model = fit(good, mixed) if len(good) and len(mixed) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

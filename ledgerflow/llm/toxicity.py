@@ -182,8 +182,8 @@ def learned_grammar(docs: DataFrame, labels: DataFrame, parts: int = 4, part: in
     """Learns from at most `TOXIC_ROWS` and `CLEAN_ROWS` rows of `labels`
     (doc_id, toxic) that aren't held out, and their texts in `docs`."""
     known = labels.where(~held_out("doc_id", parts, part))
-    collect = lambda toxic, rows: [r.text for r in sample_texts(
-        docs, known.where(F.col("toxic") == toxic).select("doc_id"), rows).select("text").collect()]
+    collect = lambda toxic, rows: [r.text for r in sorted(sample_texts(
+        docs, known.where(F.col("toxic") == toxic).select("doc_id"), rows).select("doc_id", "text").collect())]
     return fit(collect(1, TOXIC_ROWS), collect(0, CLEAN_ROWS))
 
 

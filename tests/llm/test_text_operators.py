@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerflow.llm import bpe, jobs, language_model, main_text, mixture, quality, recurrent_model, secret_scan
-from ledgerflow.llm import spot_signatures, toxicity
+from ledgerflow.llm import bpe, jobs, labelled, language_model, main_text, mixture, quality, recurrent_model
+from ledgerflow.llm import secret_scan, spot_signatures, toxicity
 from ledgerflow.llm import top_inner_products as top
 from ledgerflow.llm.words import Words, shingles, slices, word_hash
 
@@ -223,6 +223,14 @@ def test_labels_are_met_on_held_out_documents(spark, sf01, job, label):
     assert np.mean([r.predicted == truth[r.doc_id] for r in rows]) > 0.9
 
 
+def test_samples_hold_one_row_of_each_document(spark):
+    docs = spark.createDataFrame([(i % 3 if i < 9 else 0, f"text {i}") for i in range(200)], "doc_id long, text string")
+    rows = labelled.sample_texts(docs, docs.select("doc_id"), 2).collect()
+    assert len(rows) == len({r.doc_id for r in rows}) == 2
+    assert {(r.doc_id, r.text) for r in rows} <= set(map(tuple, docs.collect()))
+    assert len(quality.sample_features(docs, docs.select("doc_id"), 5)) == 3
+
+
 def test_clause_roles():
     kinds = lambda *roles: dict(toxicity.clause_kinds(list(roles)))
     assert kinds("word", "insult") == {"insult": 1}
