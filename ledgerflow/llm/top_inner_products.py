@@ -1,11 +1,10 @@
 """Exact top-k search by integer inner product, pruned as MaxScore does.
 
 A query is a bag of terms: its dimensions, each with the largest score that
-any vector of a shard can get from it.  Terms whose bounds together can't
-lift a vector above the current k-th best score are non-essential.  The
-essential terms are summed for every vector; the others are probed, a few at
-a time, only for vectors that can still compete.  Shards are searched apart
-and their k best merged.
+any vector of a shard can get from it.  The half of the terms whose scores vary
+most is summed for every vector, which gives a first k-th best score.  The other
+terms are probed, a few at a time, only for vectors that their bounds can still
+lift to that score.  Shards are searched apart and their k best merged.
 """
 
 from __future__ import annotations
