@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .alignment import alignment_report
 from .bpe import encoding_report
+from .decontamination import contamination_report
 from .jaccard_join import similar_documents
 from .language_model import language_model_scores
 from .main_text import main_texts
@@ -69,3 +71,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document under a model trained on the corpus."""
     return language_model_scores(table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in passages of benchmark items."""
+    return contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document."""
+    return alignment_report(table(spark, folder, "documents"))
