@@ -29,7 +29,7 @@ from ..functions.fees import (
 from ..functions.ledger import attr_last, coin_amount, coin_denom, coin_items, exact_amount, has_attr, row_hash
 from ..functions.values import clean_attributes
 from ..sources.schemas import FACT_COLUMNS
-from .flatten import distinct_transactions, explode_events, finish_fact, row_fingerprint, with_block_time
+from .flatten import distinct_transactions, explode_events, finish_fact, indexed_events, row_fingerprint, with_block_time
 
 # Valid account attribute types: the prefix followed by one of these names.
 ATTRIBUTE_TYPE_NAMES = ("UNSPECIFIED", "UUID", "JSON", "STRING", "URI", "INT", "FLOAT", "PROTO", "BYTES")
@@ -122,6 +122,11 @@ def project_events(
     ev = explode_events(txs, lambda t: t.isin(types), success_only=success_only, tx_cols=tx_cols)
     if family.clean:
         ev = ev.withColumn("attributes", clean_attributes("attributes"))
+    return family_columns(ev, family, tx_cols)
+
+
+def family_columns(ev: DataFrame, family: EventFamily, tx_cols: Sequence[str] = ("tx_hash", "block_height")) -> DataFrame:
+    """`project_events` over events that are already exploded and cleaned."""
     attrs = F.col("attributes")
     depth = max((len(k) if not isinstance(k, str) else 1)
                 for m in family.spec.values() for k in m.values()) if family.spec else 1
@@ -163,6 +168,11 @@ def coin_transfer_rows(txs: DataFrame, split: str = "leading", extra: Sequence[s
     ev = explode_events(txs, lambda t: t == F.lit("transfer"), success_only=True,
                         tx_cols=("tx_hash", "block_height", *extra))
     ev = ev.where(has_attr("attributes", "amount")).withColumn("attributes", clean_attributes("attributes"))
+    return coin_columns(ev, split, extra)
+
+
+def coin_columns(ev: DataFrame, split: str = "leading", extra: Sequence[str] = ()) -> DataFrame:
+    """`coin_transfer_rows` over transfer events that are already exploded and cleaned."""
     attrs = F.col("attributes")
     rows = ev.select(
         "tx_hash", "block_height", *extra, "event_index",
@@ -197,13 +207,23 @@ def fee_candidates(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTyp
     code, gas_wanted, fee_amount, fee_denom, payer, `extra` columns carried
     along, msg_fee_text (as given), msg_fee, needed, declared, rule, charged.
     """
-    ok = is_success("code")
-    has_row = (~ok & (F.size("events") > 0)) | (ok & F.exists("events", lambda e: e["event_type"].eqNullSafe("transfer")))
-    t = txs.where(has_row).select(
+    t = txs.where(has_fee_row()).select(
         "tx_hash", F.col("height").alias("block_height"), "fee_height", "code", "gas_wanted",
-        "fee_amount", "fee_denom", "payer", *extra, msg_fee_value("events", types).alias("msg_fee_text"),
-        msg_fee_amount("events", types).alias("msg_fee"),
-    )
+        "fee_amount", "fee_denom", "payer", *extra, *_message_fee(types))
+    return _with_charge(t, rules)
+
+
+def has_fee_row() -> Column:
+    """Whether a transaction gets a fee row."""
+    ok = is_success("code")
+    return (~ok & (F.size("events") > 0)) | (ok & F.exists("events", lambda e: e["event_type"].eqNullSafe("transfer")))
+
+
+def _message_fee(types: EventTypes) -> list[Column]:
+    return [msg_fee_value("events", types).alias("msg_fee_text"), msg_fee_amount("events", types).alias("msg_fee")]
+
+
+def _with_charge(t: DataFrame, rules: FeeRules) -> DataFrame:
     t = t.withColumn("needed", needs_msg_fee(F.col("code"), F.col("fee_height"), rules))
     t = t.withColumn("declared", exact_amount("fee_amount", empty_as_zero=False))
     t = t.withColumn("rule", fee_rule(F.col("code"), F.col("fee_height"), F.col("msg_fee"), rules))
@@ -243,11 +263,14 @@ def fee_rejects(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes
     return c.where(~fee_row_ok()).select(
         F.lit("fees").alias("source"), "tx_hash", "block_height",
         F.lit(None).cast("int").alias("event_index"), fee_reject_reason().alias("reason"),
-        F.when(F.col("needed") & F.col("msg_fee").isNull(), F.col("msg_fee_text"))
-        .otherwise(F.col("fee_amount")).alias("detail"), "row_id",
+        _fee_reject_detail().alias("detail"), "row_id",
     ).dropDuplicates()
 
 
+def _fee_reject_detail() -> Column:
+    return F.when(F.col("needed") & F.col("msg_fee").isNull(), F.col("msg_fee_text")).otherwise(F.col("fee_amount"))
+
+
 def _with_row_id(txs: DataFrame) -> DataFrame:
     """Transactions with `row_id`, which tells differing deliveries apart."""
     return txs if "row_id" in txs.columns else txs.withColumn("row_id", row_fingerprint(txs))
@@ -310,7 +333,11 @@ def attribute_events(txs: DataFrame, blocks: DataFrame, types: EventTypes = Even
 def attribute_rejects(txs: DataFrame, types: EventTypes = EventTypes()) -> DataFrame:
     """Attribute events left out for their type, each place in each distinct
     transaction once."""
-    rows = project_events(_with_row_id(txs), attribute_family(types), tx_cols=("tx_hash", "block_height", "row_id"))
+    return _attribute_rejects(project_events(_with_row_id(txs), attribute_family(types),
+                                             tx_cols=("tx_hash", "block_height", "row_id")))
+
+
+def _attribute_rejects(rows: DataFrame) -> DataFrame:
     return rows.where(~_type_ok()).select(
         F.lit("attributes").alias("source"), "tx_hash", "block_height", "event_index",
         F.lit("bad_attribute_type").alias("reason"), F.col("type").alias("detail"), "row_id",
@@ -355,6 +382,63 @@ def rejects(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes = Ev
     return fee_rejects(txs, rules, types).unionByName(attribute_rejects(txs, types))
 
 
+# ------------------------------------------------------------ all tables in one pass
+
+FEE = "fee"  # stands for an event type in the rows that a transaction's fee gives
+
+
+def staged_rows(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes = EventTypes()) -> DataFrame:
+    """What the five fact tables and the rejects need of the transactions, read once.
+
+    One row for each event that a table takes and for each fee, named by
+    `table`, with cleaned attributes.  `staged_tables` makes the tables of it.
+    """
+    sources = {"coin_transfer": ["transfer"], "marker_transfer": list(marker_transfer_family(types).spec),
+               "marker_supply": list(marker_supply_family(types).spec), "attributes": list(attribute_family(types).spec),
+               "fees": [FEE]}
+    taken = [kind for name, kinds in sources.items() if name != "fees" for kind in kinds]
+    t = _with_charge(_with_row_id(txs).withColumnRenamed("height", "block_height").select(
+        "tx_hash", "block_height", "row_id", "code", "fee_height", "gas_wanted", "fee_amount", "fee_denom", "payer",
+        "events", *[F.when(has_fee_row(), c).alias(n) for c, n in zip(_message_fee(types), ("msg_fee_text", "msg_fee"))]), rules)
+    fee = F.struct(F.when(fee_row_ok(), F.col("charged").cast("string")).alias("fee"), "fee_denom", F.col("payer").alias("sender"),
+                   F.when(~fee_row_ok(), fee_reject_reason()).alias("reason"), F.when(~fee_row_ok(), _fee_reject_detail()).alias("detail"))
+    no_attributes = F.lit(None).cast(txs.schema["events"].dataType.elementType["attributes"].dataType)
+    fee_event = F.array(F.struct(F.lit(None).cast("int").alias("event_index"), F.lit(FEE).alias("event_type"),
+                                 no_attributes.alias("attributes")))
+    events = F.filter(indexed_events("events"), lambda e: e["event_type"].isin(taken))
+    none = F.slice(fee_event, 1, 0)
+    ev = t.select("tx_hash", "block_height", "row_id", fee.alias("fee"), F.explode(F.concat(
+        F.when(has_fee_row(), fee_event).otherwise(none), F.when(is_success("code"), events).otherwise(none))).alias("ev"))
+    table = F.coalesce(*[F.when(F.col("ev.event_type").isin(kinds), F.lit(name)) for name, kinds in sources.items()])
+    return ev.select(table.alias("table"), "tx_hash", "block_height", "row_id", "ev.event_index", "ev.event_type",
+                     clean_attributes("ev.attributes").alias("attributes"),
+                     F.when(F.col("ev.event_type") == FEE, F.col("fee")).alias("fee"))
+
+
+def staged_tables(staged: DataFrame, blocks: DataFrame, types: EventTypes = EventTypes()) -> dict[str, DataFrame]:
+    """The five fact tables of `staged_rows`, equal to those of their extractors."""
+    def of(name: str) -> DataFrame:
+        return staged.where(F.col("table") == name)
+
+    rows = {
+        "coin_transfer": coin_columns(of("coin_transfer")),
+        "fees": of("fees").where("fee.reason IS NULL").select("tx_hash", "block_height", "fee.*"),
+        "marker_transfer": family_columns(of("marker_transfer"), marker_transfer_family(types)),
+        "marker_supply": family_columns(of("marker_supply"), marker_supply_family(types)),
+        "attributes": family_columns(of("attributes"), attribute_family(types)).where(_type_ok()),
+    }
+    return {name: finish_fact(r, blocks, _columns(name), time_text="fee" if name == "fees" else "iso") for name, r in rows.items()}
+
+
+def staged_rejects(staged: DataFrame, types: EventTypes = EventTypes()) -> DataFrame:
+    """The rejects of `staged_rows`, equal to `rejects`."""
+    fees_held = staged.where("table = 'fees' AND fee.reason IS NOT NULL").select(
+        F.lit("fees").alias("source"), "tx_hash", "block_height", "event_index", "fee.reason", "fee.detail", "row_id")
+    ids = ("tx_hash", "block_height", "row_id")
+    events = family_columns(staged.where("table = 'attributes'"), attribute_family(types), ids)
+    return fees_held.dropDuplicates().unionByName(_attribute_rejects(events))
+
+
 def run_extractors(
     txs: DataFrame, blocks: DataFrame, extractors: Mapping[str, Extractor]
 ) -> dict[str, DataFrame | Exception]:

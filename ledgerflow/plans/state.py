@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators import extract as X
 from ..operators.extract import VALID_ATTRIBUTE_TYPES, attribute_family, project_events
 from ..operators.flatten import distinct_transactions
-from ..sources.store import path_exists
+from ..sources.pointer import Pointer
 from .context import Ledger, scratch_dir
 
 STATE_SCHEMA = "account string, name string, value string, type string, owner string, set_height bigint"
@@ -97,15 +97,8 @@ def attribute_lifetimes(events: DataFrame) -> DataFrame:
 
 def _latest_version(spark: SparkSession, versions: str) -> str | None:
     """Folder of the committed version under `versions`, or None."""
-    latest = f"{versions}/LATEST"
-    if not path_exists(spark, latest):
-        return None
-    return f"{versions}/{spark.read.text(latest).first()[0]}"
-
-
-def _commit_version(spark: SparkSession, versions: str, name: str) -> None:
-    """Point LATEST at a fully written version folder."""
-    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(f"{versions}/LATEST")
+    name = Pointer(spark, f"{versions}/latest").read()
+    return name and f"{versions}/{name}"
 
 
 def _new_version_name() -> str:
@@ -116,7 +109,7 @@ def merge_attribute_state(spark: SparkSession, events: DataFrame, path: str) ->
     """Merge events into the state table stored at `path` and return it.
 
     Each merge writes a version folder with the events that are new, the names
-    of all merges so far and the whole state; LATEST names the committed one.
+    of all merges so far and the whole state; the pointer `latest` names the committed one.
     Only (account, name) pairs with new events are folded again, from their
     whole history, so the order in which events arrive doesn't matter.
     """
@@ -140,7 +133,7 @@ def merge_attribute_state(spark: SparkSession, events: DataFrame, path: str) ->
         state = state.unionByName(kept.join(touched, "entry", "left_anti").drop("entry"))
     state.write.parquet(f"{versions}/{nxt}/state")
     spark.createDataFrame([(v,) for v in [*merges, nxt]], "value string").coalesce(1).write.text(f"{versions}/{nxt}/merges")
-    _commit_version(spark, versions, nxt)
+    Pointer(spark, f"{versions}/latest").replace(nxt)
     return spark.read.schema(STATE_SCHEMA).parquet(f"{versions}/{nxt}/state")
 
 
@@ -190,7 +183,7 @@ def merge_metadata_state(spark: SparkSession, events: DataFrame, path: str) -> D
     table stored at `path` and return it.
 
     Each version folder holds the state and the hashes of every event
-    applied so far; LATEST names the committed one.  Events whose hash is
+    applied so far; the pointer `latest` names the committed one.  Events whose hash is
     already applied are skipped, so a replay changes nothing, and a crash
     before the commit leaves the previous version in force.  The state has
     one row per base; the applied hashes grow with the (rare) metadata
@@ -215,7 +208,7 @@ def merge_metadata_state(spark: SparkSession, events: DataFrame, path: str) -> D
     if previous is not None:
         new_hashes = spark.read.parquet(f"{previous}/applied").unionByName(new_hashes)
     new_hashes.write.parquet(f"{versions}/{nxt}/applied")
-    _commit_version(spark, versions, nxt)
+    Pointer(spark, f"{versions}/latest").replace(nxt)
     return spark.read.schema(METADATA_STATE_SCHEMA).parquet(f"{versions}/{nxt}/state")
 
 
