@@ -15,7 +15,7 @@ CLEAN_PASSES = 10
 
 # `\A` and `\z` anchor the whole string: Java's `$` would also match before
 # a trailing newline.
-_BASE64_TEXT = r"\A[A-Za-z0-9+/]*\z"
+_BASE64_PADDED = r"\A[A-Za-z0-9+/]*=*\z"
 _PRINTABLE_TEXT = r"\A[\x20-\x7E]*\z"
 
 
@@ -30,7 +30,7 @@ def _base64_body(s: Column) -> tuple[Column, Column]:
     The alphabet check also admits trailing '=', so one regular expression
     settles it before the padding is cut.
     """
-    ok = s.rlike(r"\A[A-Za-z0-9+/]*=*\z")
+    ok = s.rlike(_BASE64_PADDED)
     body = F.rtrim(s, F.lit("="))
     return body, ok & ((F.length(body) % 4) != 1)
 
@@ -69,14 +69,20 @@ def clean_value(col: Column | str, passes: int = CLEAN_PASSES) -> Column:
     settle after one or two passes.  Null stays null and the empty string
     stays empty.
     """
-    start = F.struct(_as_col(col).alias("v"), F.lit(False).alias("settled"))
+    value = _as_col(col)
+    # Most values are plain.  What is neither quoted nor base64 stays as it is,
+    # and the length alone tells so for many, before any regular expression.
+    fits = F.length(F.rtrim(value, F.lit("="))) % 4 != 1
+    encoded = value.startswith('"') | (fits & value.rlike(_BASE64_PADDED))
+    start = F.struct(value.alias("v"), F.lit(False).alias("settled"))
 
     def step(acc, _i):
         return F.when(acc["settled"], acc).otherwise(
             _let(_clean_step(acc["v"]), lambda t: F.struct(
                 t.alias("v"), F.coalesce(t == acc["v"], F.lit(True)).alias("settled"))))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(int(passes))), start, step, lambda acc: acc["v"])
+    cleaned = F.aggregate(F.sequence(F.lit(1), F.lit(int(passes))), start, step, lambda acc: acc["v"])
+    return F.when(encoded, cleaned).otherwise(value)
 
 
 def decode_base64_once(col: Column | str) -> Column:
