@@ -387,16 +387,24 @@ def rejects(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes = Ev
 FEE = "fee"  # stands for an event type in the rows that a transaction's fee gives
 
 
+def event_sources(types: EventTypes = EventTypes()) -> dict[str, list[str]]:
+    """The event types that each fact table takes; fees come from no event."""
+    return {"coin_transfer": ["transfer"], "marker_transfer": list(marker_transfer_family(types).spec),
+            "marker_supply": list(marker_supply_family(types).spec), "attributes": list(attribute_family(types).spec)}
+
+
+def table_of(event_type: str, types: EventTypes = EventTypes()) -> Column:
+    """The fact table that takes an event, or null."""
+    return F.coalesce(*[F.when(F.col(event_type).isin(kinds), F.lit(name)) for name, kinds in event_sources(types).items()])
+
+
 def staged_rows(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes = EventTypes()) -> DataFrame:
     """What the five fact tables and the rejects need of the transactions, read once.
 
     One row for each event that a table takes and for each fee, named by
     `table`, with cleaned attributes.  `staged_tables` makes the tables of it.
     """
-    sources = {"coin_transfer": ["transfer"], "marker_transfer": list(marker_transfer_family(types).spec),
-               "marker_supply": list(marker_supply_family(types).spec), "attributes": list(attribute_family(types).spec),
-               "fees": [FEE]}
-    taken = [kind for name, kinds in sources.items() if name != "fees" for kind in kinds]
+    taken = [kind for kinds in event_sources(types).values() for kind in kinds]
     t = _with_charge(_with_row_id(txs).withColumnRenamed("height", "block_height").select(
         "tx_hash", "block_height", "row_id", "code", "fee_height", "gas_wanted", "fee_amount", "fee_denom", "payer",
         "events", *[F.when(has_fee_row(), c).alias(n) for c, n in zip(_message_fee(types), ("msg_fee_text", "msg_fee"))]), rules)
@@ -409,34 +417,43 @@ def staged_rows(txs: DataFrame, rules: FeeRules = FeeRules(), types: EventTypes
     none = F.slice(fee_event, 1, 0)
     ev = t.select("tx_hash", "block_height", "row_id", fee.alias("fee"), F.explode(F.concat(
         F.when(has_fee_row(), fee_event).otherwise(none), F.when(is_success("code"), events).otherwise(none))).alias("ev"))
-    table = F.coalesce(*[F.when(F.col("ev.event_type").isin(kinds), F.lit(name)) for name, kinds in sources.items()])
-    return ev.select(table.alias("table"), "tx_hash", "block_height", "row_id", "ev.event_index", "ev.event_type",
+    return ev.select(F.coalesce(table_of("ev.event_type", types), F.lit("fees")).alias("table"), "tx_hash", "block_height", "row_id", "ev.event_index", "ev.event_type",
                      clean_attributes("ev.attributes").alias("attributes"),
                      F.when(F.col("ev.event_type") == FEE, F.col("fee")).alias("fee"))
 
 
-def staged_tables(staged: DataFrame, blocks: DataFrame, types: EventTypes = EventTypes()) -> dict[str, DataFrame]:
-    """The five fact tables of `staged_rows`, equal to those of their extractors."""
+def staged_tables(staged: DataFrame, blocks: DataFrame | None, types: EventTypes = EventTypes()) -> dict[str, DataFrame]:
+    """The fact tables of `staged_rows`, equal to those of their extractors.
+
+    Rows that carry a block_time of their own need no `blocks`; rows without
+    fees give the four tables that come from events.
+    """
+    own = ("block_time",) if "block_time" in staged.columns else ()
+    ids = ("tx_hash", "block_height", *own)
+
     def of(name: str) -> DataFrame:
         return staged.where(F.col("table") == name)
 
     rows = {
-        "coin_transfer": coin_columns(of("coin_transfer")),
-        "fees": of("fees").where("fee.reason IS NULL").select("tx_hash", "block_height", "fee.*"),
-        "marker_transfer": family_columns(of("marker_transfer"), marker_transfer_family(types)),
-        "marker_supply": family_columns(of("marker_supply"), marker_supply_family(types)),
-        "attributes": family_columns(of("attributes"), attribute_family(types)).where(_type_ok()),
+        "coin_transfer": coin_columns(of("coin_transfer"), extra=own),
+        "marker_transfer": family_columns(of("marker_transfer"), marker_transfer_family(types), ids),
+        "marker_supply": family_columns(of("marker_supply"), marker_supply_family(types), ids),
+        "attributes": family_columns(of("attributes"), attribute_family(types), ids).where(_type_ok()),
     }
+    if "fee" in staged.columns:
+        rows["fees"] = of("fees").where("fee.reason IS NULL").select(*ids, "fee.*")
     return {name: finish_fact(r, blocks, _columns(name), time_text="fee" if name == "fees" else "iso") for name, r in rows.items()}
 
 
 def staged_rejects(staged: DataFrame, types: EventTypes = EventTypes()) -> DataFrame:
     """The rejects of `staged_rows`, equal to `rejects`."""
-    fees_held = staged.where("table = 'fees' AND fee.reason IS NOT NULL").select(
-        F.lit("fees").alias("source"), "tx_hash", "block_height", "event_index", "fee.reason", "fee.detail", "row_id")
     ids = ("tx_hash", "block_height", "row_id")
-    events = family_columns(staged.where("table = 'attributes'"), attribute_family(types), ids)
-    return fees_held.dropDuplicates().unionByName(_attribute_rejects(events))
+    events = _attribute_rejects(family_columns(staged.where("table = 'attributes'"), attribute_family(types), ids))
+    if "fee" not in staged.columns:
+        return events
+    held = staged.where("table = 'fees' AND fee.reason IS NOT NULL").select(
+        F.lit("fees").alias("source"), "tx_hash", "block_height", "event_index", "fee.reason", "fee.detail", "row_id")
+    return held.dropDuplicates().unionByName(events)
 
 
 def run_extractors(

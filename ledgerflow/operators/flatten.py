@@ -100,7 +100,7 @@ def explode_events(
 
 def finish_fact(
     rows: DataFrame,
-    blocks: DataFrame,
+    blocks: DataFrame | None,
     columns: Sequence[str],
     time_text: str = "iso",
     hash_columns: Sequence[str] | None = None,
@@ -114,9 +114,11 @@ def finish_fact(
     (`iso` or `fee` form); `hash_columns` hashes a subset instead.  With
     `time_as_text`, block_timestamp is that text.  `earliest` names further
     columns of `rows`, outside the hash; each result row has the smallest
-    value among the rows it stands for.
+    value among the rows it stands for.  Without `blocks`, rows have their
+    block_time already.
     """
-    timed = with_block_time(rows, blocks)
+    timed = (rows.withColumn("block_timestamp", block_timestamp("block_time")) if blocks is None
+             else with_block_time(rows, blocks))
     text = iso_time_text("block_time") if time_text == "iso" else fee_time_text("block_time")
     parts = [text if c == "block_timestamp" else F.col(c) for c in (hash_columns or columns)]
     hashed = timed.withColumn("hash", row_hash(parts))

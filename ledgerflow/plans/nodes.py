@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..functions.ledger import attr_last, coin_amount, coin_denom, coin_items, iso_time_text, row_hash
-from ..functions.values import decode_base64_once
-from ..sources.schemas import FACT_COLUMNS, NODE_BODY
+from ..functions.fees import EventTypes
+from ..functions.values import clean_attributes, decode_base64_once
+from ..operators.extract import staged_rejects, staged_tables, table_of
+from ..operators.ingest import staged_aside, store_rejects
+from ..sources.schemas import NODE_BODY
+from ..sources.store import FactStore
 from .context import Ledger, scratch_dir
 
 _PARSE_SCHEMA = StructType([*NODE_BODY.fields, StructField("_corrupt", StringType())])
@@ -130,24 +133,31 @@ def decode_event_attributes(spark: SparkSession, root: str) -> DataFrame:
                     ).distinct()
 
 
-def dump_coin_transfers(dumps: DataFrame) -> DataFrame:
-    """Coin transfers of successful results of valid dumps, in the
-    coin_transfer shape and keyed by the same content hash."""
-    r = _results(valid_dumps(dumps)).where(F.col("raw").isNotNull())
-    ok = F.col("res.code").isNull() | (F.col("res.code") == "0")
-    ev = r.where(ok).select("block_height", "block_time", "tx_hash", F.explode("res.events").alias("ev"))
-    ev = ev.where(F.col("ev.type") == "transfer").select(
-        "block_height", "block_time", "tx_hash", _decoded(F.col("ev.attributes")).alias("attrs"))
-    amount = attr_last("attrs", "amount")
-    rows = ev.where(amount.isNotNull()).select(
-        "block_height", "block_time", "tx_hash", F.lit("transfer").alias("event_type"),
-        attr_last("attrs", "recipient").alias("recipient"), attr_last("attrs", "sender").alias("sender"),
-        F.explode(coin_items(amount)).alias("coin"))
-    rows = rows.select("*", coin_amount("coin").alias("amount"), coin_denom("coin").alias("denom"),
-                       F.col("block_time").cast("timestamp").alias("block_timestamp"))
-    cols = [n for n, _ in FACT_COLUMNS["coin_transfer"] if n != "hash"]
-    parts = [iso_time_text("block_time") if c == "block_timestamp" else F.col(c) for c in cols]
-    return rows.select(row_hash(parts).alias("hash"), *cols).distinct()
+def dump_rows(dumps: DataFrame, types: EventTypes = EventTypes()) -> DataFrame:
+    """Events of successful results of valid dumps that a fact table takes, as
+    `staged_rows` has them for delivered transactions; each row brings its
+    block's time.  There are no fees: the format has no fee record."""
+    r = _results(valid_dumps(dumps)).where(F.col("raw").isNotNull() & (F.col("res.code").isNull() | (F.col("res.code") == "0")))
+    ev = r.select("tx_hash", "block_height", "block_time", F.posexplode("res.events").alias("event_index", "ev"))
+    return ev.select(
+        table_of("ev.type", types).alias("table"), "tx_hash", "block_height", "block_time", F.xxhash64("tx_hash").alias("row_id"),
+        "event_index", F.col("ev.type").alias("event_type"), clean_attributes(_decoded(F.col("ev.attributes"))).alias("attributes"),
+    ).where("table IS NOT NULL")
+
+
+def ingest_dumps(dumps: DataFrame, store: FactStore, types: EventTypes = EventTypes()) -> dict[str, int]:
+    """Add what node dumps hold to the fact tables; returns rows added by table.
+
+    Bad files, results without a transaction and events that no table can take
+    go to the rejects and stop nothing else.  Dumps that land again add nothing.
+    """
+    files = dump_rejects(dumps).unionByName(unpaired_results(dumps)).select(
+        F.lit("node_dumps").alias("source"), F.lit(None).cast("string").alias("tx_hash"),
+        F.lit(None).cast("bigint").alias("block_height"), F.lit(None).cast("int").alias("event_index"), "reason",
+        F.concat_ws(" ", "dump_id", "file_name").alias("detail"), F.lit(None).cast("bigint").alias("row_id"))
+    with staged_aside(store, dump_rows(dumps, types)) as staged:
+        store_rejects(store, files.unionByName(staged_rejects(staged, types)))
+        return {name: store.append_new(name, rows) for name, rows in staged_tables(staged, None, types).items()}
 
 
 def unpaired_results(dumps: DataFrame) -> DataFrame:
@@ -165,4 +175,4 @@ def node_dump_ingest(spark: SparkSession, root: str) -> DataFrame:
     dumps = Ledger(spark, root).node_dumps
     quarantine = os.path.join(scratch_dir(spark, "node_dumps"), "rejects")
     dump_rejects(dumps).unionByName(unpaired_results(dumps)).write.mode("append").parquet(quarantine)
-    return dump_coin_transfers(dumps)
+    return staged_tables(dump_rows(dumps), None)["coin_transfer"]

@@ -10,9 +10,13 @@ import datetime as dt
 import hashlib
 import json
 
+import tempfile
+
+from ledgerflow.functions.fees import EventTypes
 from ledgerflow.plans import nodes
 from ledgerflow.plans.nodes import dump_rejects, transaction_id_rows, valid_dumps
 from ledgerflow.sources.schemas import NODE_DUMPS
+from ledgerflow.sources.store import FactStore
 
 T0 = dt.datetime(2021, 3, 1)
 
@@ -57,3 +61,38 @@ def test_heights_are_chosen_by_transaction_or_block_events(spark):
     assert find(["wanted"], ["mint"]) == [(1, True, True), (2, False, True), (4, True, False)]
     assert find([], ["mint"]) == [(1, False, True), (2, False, True)]
     assert [r[0] for r in find([], [])] == [1, 2, 3, 4]
+
+
+def encoded(kind, **pairs):
+    b64 = lambda text: base64.b64encode(text.encode()).decode()
+    return {"type": kind, "attributes": [{"key": b64(k), "value": v and b64(v)} for k, v in pairs.items()]}
+
+
+def test_dumps_fill_every_table_that_comes_from_events(spark):
+    types = EventTypes()
+    raw = [base64.b64encode(p).decode() for p in (b"one", b"two", b"three")]
+    transfer = encoded("transfer", recipient="lx1b", sender="lx1a", amount="5nhash,7usd.coin")
+    results = [
+        {"events": [transfer, encoded(types.marker("Transfer"), amount='"3"', denom='"m"', to_address='"lx1b"', from_address=None)]},
+        {"code": 5, "events": [transfer]},
+        {"code": 0, "events": [encoded(types.marker("Mint"), amount='"9"', denom='"m"'),
+                               encoded(types.attribute("Add"), name='"kyc"', type='"ATTRIBUTE_TYPE_STRING"', account='"lx1b"'),
+                               encoded(types.attribute("Add"), name='"kyc"', type='"NO_TYPE"', account='"lx1b"'),
+                               encoded("other", a="b")]},
+        {"events": [transfer]},
+    ]
+    bodies = [dump("2000001", raw, results), dump("2000001", raw, results), "null"]
+    dumps = spark.createDataFrame([(i, f"{i}.json", b, T0) for i, b in enumerate(bodies)], NODE_DUMPS)
+    store = FactStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert nodes.ingest_dumps(dumps, store) == {"coin_transfer": 2, "marker_transfer": 1, "marker_supply": 1, "attributes": 1}
+    assert set(nodes.ingest_dumps(dumps, store).values()) == {0}
+    coins = store.read_fact("coin_transfer").collect()
+    assert sorted((r.amount, r.denom, r.sender, r.recipient) for r in coins) == [
+        ("5", "nhash", "lx1a", "lx1b"), ("7", "usd.coin", "lx1a", "lx1b")]
+    assert {r.tx_hash for r in coins} == {hashlib.sha256(b"one").hexdigest().upper()}
+    moved = store.read_fact("marker_transfer").first()
+    assert (moved.amount, moved.denom, moved.to_address, moved.from_address, moved.block_height) == ("3", "m", "lx1b", None, 2000001)
+    assert [(r.name, r.account) for r in store.read_fact("attributes").collect()] == [("kyc", "lx1b")]
+    reasons = sorted((r.source, r.reason) for r in store.read("rejects").collect())
+    assert reasons == [("attributes", "bad_attribute_type"), ("node_dumps", "not_a_json_object"),
+                       ("node_dumps", "result_without_transaction"), ("node_dumps", "result_without_transaction")]
