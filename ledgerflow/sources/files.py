@@ -33,3 +33,15 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller wrote in this run."""
     files, p = file_system(spark, path)
     files.delete(p, True)
+
+
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file its final name, in place of a file that has it."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    files, path = file_system(spark, target)
+    files.mkdirs(path.getParent())
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), conf).rename(file_system(spark, source)[1], path, options)
