@@ -210,10 +210,14 @@ def daily_balances(transfers: DataFrame, denom: str, accounts: Sequence[str] | N
 
 
 def page_transfers(transfers: DataFrame, address: str, start, end, denom: str,
-                   limit: int, offset: int = 0) -> DataFrame:
+                   limit: int, offset: int = 0, after: tuple | None = None) -> DataFrame:
     """One page of an account's transfers in `denom`, ordered by
     (block_timestamp, hash): rows offset .. offset+limit-1.
 
+    `after` is the (block_timestamp, hash) of the last row that the caller has.
+    Rows up to it are left out by a filter that reaches the files, so with it a
+    later page reads less than the first, where a large offset reads more.
+
     Spark plans the ordered offset/limit as a per-partition top-k merged
     once, not a full sort.
     """
@@ -221,6 +225,10 @@ def page_transfers(transfers: DataFrame, address: str, start, end, denom: str,
         raise ValueError("limit must be > 0 and offset >= 0")
     mine = (F.col("sender") == address) | (F.col("recipient") == address)
     rows = transfers.where(mine & (F.col("denom") == denom) & _in_range(start, end))
+    if after is not None:
+        time, row_hash = after
+        rows = rows.where((F.col("block_timestamp") >= F.lit(time))
+                          & ((F.col("block_timestamp") > F.lit(time)) | (F.col("hash") > row_hash)))
     is_in = F.col("recipient") == address
     is_out = F.col("sender") == address
     direction = F.when(is_in & is_out, "self").when(is_in, "in").otherwise("out")
