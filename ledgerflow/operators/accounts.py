@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -237,3 +238,43 @@ def page_transfers(transfers: DataFrame, address: str, start, end, denom: str,
         "hash", "block_timestamp", "tx_hash", direction.alias("direction"),
         counterparty.alias("counterparty"), "amount",
     ).orderBy("block_timestamp", "hash").offset(offset).limit(limit)
+
+
+def retention(activity: DataFrame) -> DataFrame:
+    """How many of the accounts first active in a month are active in each
+    later one, from `activity` (account, month; repeats don't matter).
+
+    An account's months are gathered as one short list, so accounts are
+    shuffled once; all that follows is at most one row a pair of months.
+    """
+    months = activity.where("account IS NOT NULL").groupBy("account").agg(F.collect_set("month").alias("months"))
+    seen = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    seen = seen.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"))
+    latest = F.max("month").over(Window.partitionBy())
+    cohorts = seen.withColumn("latest", latest).where("cohort = month").select(
+        "cohort", F.col("active").alias("cohort_size"), F.explode(F.expr("sequence(cohort, latest, INTERVAL 1 MONTH)")).alias("month"))
+    return cohorts.join(seen, ["cohort", "month"], "left").select(
+        "cohort", "month", F.months_between("month", "cohort").cast("int").alias("months_since"), "cohort_size",
+        F.coalesce("active", F.lit(0)).alias("active"), (F.coalesce("active", F.lit(0)) / F.col("cohort_size")).alias("share"))
+
+
+def split_transfers(transfers: DataFrame, denom: str, threshold: int, span: str = "24 hours") -> DataFrame:
+    """Transfers below `threshold` that reach it together with the sender's
+    other small ones of the `span` before.
+
+    Time is cut into stretches of one span, and each stretch also gets the rows
+    of the one before.  Every row then finds its whole window inside its own
+    stretch, so a busy sender is spread over as many tasks as it has stretches.
+    """
+    micros = int(pd.Timedelta(span).total_seconds() * 1_000_000)
+    value = exact_amount("amount", empty_as_zero=False)
+    small = transfers.where((F.col("denom") == denom) & (value > 0) & (value < F.lit(threshold).cast(DEC))
+                            & (F.col("sender") != F.coalesce("recipient", F.lit("")))).select(
+        "hash", "sender", "block_height", "block_timestamp", value.alias("value"), F.unix_micros("block_timestamp").alias("at"))
+    stretch = F.floor(F.col("at") / micros)
+    dealt = small.withColumn("own", stretch).withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+    before = Window.partitionBy("sender", "stretch").orderBy("at").rangeBetween(-(micros - 1), Window.currentRow)
+    summed = dealt.select("*", F.count(F.lit(1)).over(before).alias("transfers"), F.sum("value").over(before).cast(DEC).alias("total"),
+                          F.min("block_timestamp").over(before).alias("window_start"))
+    return summed.where((F.col("own") == F.col("stretch")) & (F.col("total") >= F.lit(threshold).cast(DEC))).select(
+        "hash", "sender", "block_height", "block_timestamp", "transfers", "total", "window_start")

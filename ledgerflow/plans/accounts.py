@@ -150,6 +150,23 @@ def new_accounts_daily(spark: SparkSession, root: str) -> DataFrame:
     return daily.withColumn("cumulative", F.sum("new_accounts").over(w).cast("long"))
 
 
+def account_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the accounts first active in a month, how many are active in each
+    later month.  Paying for a transaction, sending and receiving count."""
+    L = Ledger(spark, root)
+    month = F.trunc("block_timestamp", "month").alias("month")
+    paid = _payer_rows(L).select(F.col("payer").alias("account"), month)
+    moved = L.coin_transfer.select(F.explode(F.array("sender", "recipient")).alias("account"), month)
+    return A.retention(paid.unionByName(moved))
+
+
+def split_transfer_alerts(spark: SparkSession, root: str, threshold: int = 1_000_000_000, denom: str = "nhash",
+                          span: str = "24 hours") -> DataFrame:
+    """Transfers that each stay below the alert threshold but reach it together
+    with the sender's others of the last day."""
+    return A.split_transfers(Ledger(spark, root).coin_transfer, denom, threshold, span)
+
+
 def fee_reconciliation(spark: SparkSession, root: str, collector: str = FEE_COLLECTOR) -> DataFrame:
     """Per transaction and denom: the fee charged, what the fee collector
     received in it, and the difference.  Either side may be missing."""
