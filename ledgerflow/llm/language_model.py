@@ -23,6 +23,7 @@ from .words import LOWER, Words, slices
 TABLE_WORDS = 1 << 17        # most frequent words whose counts every task holds
 TRAINER_WORDS = 400_000      # words that one trainer reads in a round
 ROUNDS = 3
+WEIGHT_SUMS = 8              # tasks that add up the trainers' weights, and sums that reach the driver
 SCORED_WORDS = 3_000_000     # words that a task scores side by side
 
 
@@ -90,6 +91,17 @@ def _with_ends(symbols: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarra
     return np.insert(symbols, words.first[1:], R.END), words.first + np.arange(len(words.first))
 
 
+def _sum_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all weights of a partition, and how many trainers they come from."""
+    total, trainers = 0.0, 0
+    for batch in batches:
+        for weights in batch.column("weights"):
+            total, trainers = total + weights.values.to_numpy().astype(np.float64), trainers + 1
+    if trainers:
+        yield pa.RecordBatch.from_arrays([pa.array([trainers], pa.int32()), pa.array([total], pa.list_(pa.float64()))],
+                                         names=["trainers", "weights"])
+
+
 def train(texts: DataFrame, known: Vocabulary) -> R.Model:
     """The network, trained on all `texts` (doc_id, text): one trainer reads each, in one round."""
     spark = texts.sparkSession
@@ -113,10 +125,9 @@ def train(texts: DataFrame, known: Vocabulary) -> R.Model:
 
         trained = (texts.where(pick == turn).select("text", F.pmod(F.xxhash64("doc_id"), F.lit(trainers)).cast("int").alias("trainer"))
                    .repartitionById(trainers, "trainer").select("text").mapInArrow(run, "weights array<float>"))
-        mean = trained.select(F.posexplode("weights").alias("at", "w")).groupBy("at").agg(F.avg("w").alias("w")).toArrow()
-        if mean.num_rows:
-            weights = weights.copy()
-            weights[mean["at"].to_numpy()] = mean["w"].to_numpy()
+        sums = trained.repartition(WEIGHT_SUMS).mapInArrow(_sum_weights, "trainers int, weights array<double>").toArrow()
+        if sums.num_rows:
+            weights = sum(w.values.to_numpy() for w in sums["weights"]) / sum(sums["trainers"].to_pylist())
     return R.Model(weights)
 
 

@@ -29,8 +29,8 @@ CLASSES = HEAD_CLASSES + 1 + SHAPES
 SYMBOLS = HEAD_WORDS + 1 + SHAPES
 
 WINDOW = 24    # words between updates, through which gradients flow
-STREAMS = 32   # texts read side by side in training
-RATE = 4e-3
+STREAMS = 128  # texts read side by side in training
+RATE = 12e-3
 
 
 def class_of(symbols: np.ndarray) -> np.ndarray:
@@ -51,6 +51,7 @@ class Model:
             size = int(np.prod(shape))
             setattr(self, name, self.flat[at:at + size].reshape(shape))
             at += size
+        self.rest = self.flat[self.words.size:]  # all weights but `words`, which come first
 
     @classmethod
     def untrained(cls, counts: np.ndarray) -> "Model":
@@ -157,12 +158,11 @@ class Model:
         read = symbols[:steps * streams].reshape(streams, steps).T
         before = np.vstack([np.full((1, streams), END), read[:-1]])
         h = np.zeros((streams, STATE), dtype=np.float32)
-        first, second = np.zeros_like(self.flat), np.zeros_like(self.flat)
-        slopes = Model(np.zeros_like(self.flat))
+        first, second, slopes = (Model(np.zeros_like(self.flat)) for _ in range(3))
         updates = -(-steps // WINDOW)
         for n, at in enumerate(range(0, steps, WINDOW)):
             inputs, targets = before[at:at + WINDOW], read[at:at + WINDOW]
-            slopes.flat[:] = 0
+            slopes.rest[:] = 0
             kept, states = [], []
             for x in inputs:
                 h = h * (x != END)[:, None]  # a new text starts without memory
@@ -186,9 +186,23 @@ class Model:
                 slopes.state += past.T @ g
                 back = (back * keep + g @ self.state.T) * (inputs[t] != END)[:, None]
                 g[:, 2 * STATE:] = raw
-            np.add.at(slopes.words, inputs.ravel(), gates.reshape(-1, 3 * STATE))
-            g = slopes.flat * min(1.0, 1.0 / (np.linalg.norm(slopes.flat) + 1e-9))
-            first += 0.1 * (g - first)
-            second += 0.01 * (g * g - second)
-            rate = RATE * (1 - 0.8 * n / updates)
-            self.flat -= rate * (first / (1 - 0.9 ** (n + 1))) / (np.sqrt(second / (1 - 0.99 ** (n + 1))) + 1e-6)
+            # Only the inputs' own rows of `words` have slopes, and only they change.
+            x = inputs.ravel()
+            order = np.argsort(x, kind="stable")
+            begins = np.flatnonzero(np.diff(x[order], prepend=-1))
+            rows = x[order][begins]
+            by_row = np.add.reduceat(gates.reshape(-1, 3 * STATE)[order], begins)
+            scale = min(1.0, 1.0 / (np.sqrt(np.vdot(slopes.rest, slopes.rest) + np.vdot(by_row, by_row)) + 1e-9))
+            rate, n = RATE * (1 - 0.8 * n / updates), n + 1
+            self.rest -= rate * direction(slopes.rest * scale, first.rest, second.rest, n)
+            own_first, own_second = first.words[rows], second.words[rows]
+            self.words[rows] -= rate * direction(by_row * scale, own_first, own_second, n)
+            first.words[rows], second.words[rows] = own_first, own_second
+
+
+def direction(g: np.ndarray, first: np.ndarray, second: np.ndarray, n: int) -> np.ndarray:
+    """Where to go against slopes `g` in update `n`, by running means of them
+    and of their squares, which are updated in place."""
+    first += 0.1 * (g - first)
+    second += 0.01 * (g * g - second)
+    return first / (1 - 0.9 ** n) / (np.sqrt(second / (1 - 0.99 ** n)) + 1e-6)
