@@ -3,15 +3,17 @@
 With markup stripped, a page is a column of lines: menus and footers are short
 lines far apart, an article is many long lines close together.  Text lengths
 are summed over a sliding window of lines; the text between a surge of these
-sums and the next dive is kept.  Lines that markup itself calls a menu, an
-advert and the like count as empty, and lines inside an article element count
-as long, however short their text is, and are all kept.
+sums and the next dive is kept, and so is unlinked text between two such
+stretches.  Lines that markup itself calls a menu, an advert and the like count
+as empty, and lines inside an article element count as long, however short
+their text is.  Once articles hold running text, all other lines count as empty.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,7 +22,6 @@ from pyspark.sql import DataFrame
 WINDOW = 3       # lines summed on either side of a line, itself included
 SURGE = 80       # summed characters at which text begins
 ARTICLE_LINE = SURGE
-KEPT_SHARE = 0.4  # stretches outside an article are kept from this share of the longest on
 
 UNSEEN = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|title"
 SIDE_PARTS = frozenset("nav footer aside form button menu dialog head".split())
@@ -41,7 +42,8 @@ def _names(words: str) -> re.Pattern:
 
 
 SIDE_NAMES, HEADER_NAMES = _names(SIDE), _names(HEADER)
-NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -51,10 +53,11 @@ TAG = re.compile(r"""<(?:(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^<>"']++|"[^"]*"|'[^']
 
 
 def lines_of(page: str) -> list[tuple[str, int, bool]]:
-    """Lines of a page, the lengths that count for them and whether they are in an article.
+    """Lines of a page, their unlinked characters and whether they are in an article.
 
     Block elements end a line; borders of other than paragraph-like elements
-    add an empty one.  Text of links and of side parts counts as empty.  An
+    add an empty one.  A heading counts at least one character, also if it is
+    all a link.  Side parts are left out.  An
     article is no side part, whatever its names, nor is a part that holds one;
     only elements such as aside stay side parts unless they hold a main element.
     """
@@ -66,6 +69,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
     # Name, innermost possible side part, inside an article.  A side part is
     # [the one around it, whether its element says so, whether it holds an article].
     open_tags: list[tuple[str, list | None, bool]] = []
+    still_open: Counter[str] = Counter()
     side, article = None, False
     in_link = False
 
@@ -73,8 +77,8 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            size = max(0, len(text) - linked)
-            lines.append((text, max(size, ARTICLE_LINE) if article else size, article))
+            heading = bool(open_tags) and open_tags[-1][0] in HEADINGS
+            lines.append((text, max(len(text) - linked, int(heading)), article))
             sides.append(side)
         parts.clear()
         linked = 0
@@ -94,13 +98,17 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
             continue
         end_line()
         if tag[1]:
-            if any(name == t[0] for t in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
+            while still_open[name]:
+                closed = open_tags.pop()[0]
+                still_open[closed] -= 1
+                if closed == name:
+                    break
         else:
             if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()  # their end tags may be left out
-            names = " ".join(filter(None, (x for m in NAMED.findall(tag[3]) for x in m))) if tag[3] else ""
+                still_open[name] -= 1
+            names = " ".join(a or b or c for key, a, b, c in ATTRIBUTE.findall(tag[3])
+                             if key.lower() in ("class", "id", "role")) if tag[3] else ""
             now_side, base_article = open_tags[-1][1:] if open_tags else (None, False)
             if name in ("article", "main"):
                 around = now_side
@@ -111,6 +119,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
                     name == "header" or names and name not in ("html", "body") and HEADER_NAMES.search(names)):
                 now_side = [now_side, name in SIDE_PARTS and name != "form", False]
             open_tags.append((name, now_side, base_article or name in ("article", "main")))
+            still_open[name] += 1
         if name not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "ul", "ol", "pre"):
             lines.append(("", 0, False))
             sides.append(None)
@@ -129,23 +138,21 @@ def _left_out(side: list | None) -> bool:
 def main_text(page: str) -> str:
     """The article of a page, its blocks joined by an empty line; "" if none."""
     lines = lines_of(page)
-    sizes = [size for _, size, _ in lines]
+    marked = sum(size for _, size, article in lines if article) >= SURGE
+    sizes = [max(size, ARTICLE_LINE) if article and text else 0 if marked else size for text, size, article in lines]
     half = WINDOW // 2
     sums = [sum(sizes[max(0, i - half):i + half + 1]) for i in range(len(sizes))]
-    stretches, start = [], None
+    dense, start = [False] * len(sizes), None
     for i, total in enumerate([*sums, 0]):
         if start is None and total >= SURGE:
             start = i
-        elif start is not None and total < SURGE and (total == 0 or i == len(sums) or sizes[i] == 0):
-            stretches.append((sum(sizes[start:i]), start, i))
+        elif start is not None and total < SURGE and (i == len(sums) or sizes[i] == 0):
+            sized = [j for j in range(start, i) if sizes[j]]  # links before and after the text aren't part of it
+            dense[sized[0]:sized[-1] + 1] = [True] * (sized[-1] + 1 - sized[0])
             start = None
-    if start is not None:
-        stretches.append((sum(sizes[start:]), start, len(sizes)))
-    if not stretches:  # a page of a few short lines
-        stretches = [(sum(sizes), 0, len(sizes))]
-    least = KEPT_SHARE * max(stretches)[0]
-    return "\n\n".join(text for total, a, b in stretches if total >= least or any(article for *_, article in lines[a:b])
-                       for text, *_ in lines[a:b] if text)
+    # A page without a surge is one of a few short lines.
+    first, last = (dense.index(True), len(dense) - dense[::-1].index(True)) if any(dense) else (0, len(dense))
+    return "\n\n".join(lines[i][0] for i in range(first, last) if lines[i][0] and (dense[i] or sizes[i]))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
