@@ -12,6 +12,8 @@ after all.  Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,33 +66,45 @@ def _two_sided(z: F.Column) -> F.Column:
     return 2 / (1 + F.exp(1.5976 * z + 0.070565992 * z * z * z))
 
 
+def _with(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """`use(value)`, with `value` worked out once however often `use` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def randomness(token: F.Column) -> F.Column:
     """Combined chance, under even and independent draws, of a token at least
-    as uneven as this one; null if it lacks letters or digits."""
+    as uneven as this one; null if it lacks letters or digits.  The work grows
+    with the token's length, not with its square."""
     alphabet = F.coalesce(*[F.when(token.rlike(f"^[{c}]+$"), F.lit(a)) for c, a in ALPHABETS.items()])
-    size = F.length(alphabet).cast("double")
-    n = F.length(token).cast("double")
     letters = F.split(token, "(?<=.)(?=.)")
-    equal_pairs = F.aggregate(letters, F.lit(0.0), lambda s, c: s + n - F.length(F.replace(token, c, F.lit(""))))
-    chi = size / n * equal_pairs - n
-    uneven = (chi - (size - 1)) / F.sqrt(2 * (size - 1))
-    # Position of each character in the alphabet, from -0.5 to 0.5.
-    places = F.transform(letters, lambda c: (F.instr(alphabet, c) - 0.5) / size - 0.5)
+    zero = F.struct(F.lit(0.0).alias("last"), F.lit(0.0).alias("high"), F.lit(0.0).alias("turns"), F.lit(0.0).alias("products"))
+
     def totals(s, x):
         return F.struct(x.alias("last"), (s.high + F.when(x >= 0, 1.0).otherwise(0.0)).alias("high"),
                         (s.turns + F.when((x >= 0) != (s.last >= 0), 1.0).otherwise(0.0)).alias("turns"),
                         (s.products + x * s.last).alias("products"))
-    def judge(s):
-        high, low = s.high, n - s.high
+
+    def judge(t):
+        counts = F.transform(F.array_distinct(t.letters), lambda c: t.n - F.length(F.replace(token, c, F.lit(""))))
+        equal_pairs = F.aggregate(counts, F.lit(0.0), lambda s, count: s + count * count)
+        # Position of each character in the alphabet, from -0.5 to 0.5.
+        places = F.transform(t.letters, lambda c: (F.instr(t.alphabet, c) - 0.5) / t.size - 0.5)
+        return _with(F.struct(t.n.alias("n"), t.size.alias("size"), (t.size / t.n * equal_pairs - t.n).alias("chi"),
+                              F.aggregate(places, zero, totals).alias("sums")), chances)
+
+    def chances(t):
+        n, high, low = t.n, t.sums.high, t.n - t.sums.high
+        uneven = (t.chi - (t.size - 1)) / F.sqrt(2 * (t.size - 1))
         mean = 2 * high * low / n
         spread = F.sqrt(F.greatest(mean * (mean - 1) / (n - 1), F.lit(1e-9)))
-        runs = (s.turns - mean) / spread
-        serial = s.products * 12 / F.sqrt(n)  # an even draw has variance 1/12
-        half = -(F.log(_two_sided(uneven)) + F.log(_two_sided(runs)) + F.log(_two_sided(serial)))
-        return F.exp(-half) * (1 + half + half * half / 2)  # Fisher's sum of three
-    zero = F.struct(F.lit(0.0).alias("last"), F.lit(0.0).alias("high"), F.lit(0.0).alias("turns"), F.lit(0.0).alias("products"))
+        runs = (t.sums.turns - mean) / spread
+        serial = t.sums.products * 12 / F.sqrt(n)  # an even draw has variance 1/12
+        return _with(-(F.log(_two_sided(uneven)) + F.log(_two_sided(runs)) + F.log(_two_sided(serial))),
+                     lambda half: F.exp(-half) * (1 + half + half * half / 2))  # Fisher's sum of three
+
     mixed = token.rlike("[0-9]") & token.rlike("[A-Za-z]")
-    return F.when(mixed, F.aggregate(places, zero, totals, judge))
+    return F.when(mixed, _with(F.struct(alphabet.alias("alphabet"), F.length(alphabet).cast("double").alias("size"),
+                                        F.length(token).cast("double").alias("n"), letters.alias("letters")), judge))
 
 
 def _length_class(token: F.Column) -> F.Column:

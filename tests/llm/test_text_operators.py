@@ -142,6 +142,14 @@ def test_secrets_are_those_of_a_plain_search(spark):
     assert clean[4] == "key [secret] here" and clean[0].startswith("é [secret]'") and clean[6] is None
 
 
+def test_very_long_tokens_are_judged_as_short_ones_are(spark):
+    # Made-up tokens: one drawn evenly, one of a repeated word with a number.
+    draw = random.Random(4)
+    even = "".join(draw.choices(secret_scan.ALPHABETS["0-9A-Za-z"], k=1_000_000))
+    rows = {r.doc_id: r for r in secret_scan.secret_report(documents(spark, [f"see {even}.", "chapter1" * 100_000])).collect()}
+    assert rows[0].spans == "random:4:1000004" and rows[1].spans == ""
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     import os
 
@@ -181,6 +189,30 @@ def test_page_keeps_short_parts_of_its_article():
     assert main_text.main_text(page) == "\n\n".join([long.strip(), "The end.", "one", "two", "Note."])
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<ul><li><a href="/">Home</a></li><li><a href="/about">About</a></li></ul>', ""),
+    ('<div data-id="search"><article><p>{long}</p></article></div>', "{long}"),
+    ("<div><p>{longer}</p></div><div><div><p>{long}</p></div></div>", "{longer}\n\n{long}"),
+    ("<div><p>{long}</p></div><div><div><p>Short.</p></div></div><div><div><a>More</a></div></div><div><p>{long}</p></div>",
+     "{long}\n\nShort.\n\n{long}"),
+    ("<ul><li><a>Home</a></li></ul><h1><a>Title</a></h1><p>{long}</p><p><a>Next</a></p>", "Title\n\n{long}"),
+    ("<article><p>{long}</p></article><div><p>{longer}</p></div>", "{long}"), ("<p>Few words", "Few words")])
+def test_text_lies_between_surge_and_dive(page, text):
+    long = "A sentence of the article that is long enough to be taken for running text by its length."
+    texts = {"long": long, "longer": " ".join([long] * 30)}
+    assert main_text.main_text(page.format(**texts)) == text.format(**texts)
+
+
+def test_pages_with_many_unclosed_tags_or_none(spark):
+    words = "\n\n".join(f"word {i}" for i in range(20_000))
+    page = "<main><div>" + "".join(f"<section>word {i}</b1>" for i in range(20_000)) + "</i1>" * 20_000
+    pages = spark.createDataFrame([(1, "u", page), (2, None, None), (None, "v", "")], "page_id long, url string, html string")
+    rows = {r.page_id: r for r in main_text.main_texts(pages).collect()}
+    assert rows[1].text == words and rows[1].n_chars == len(words)
+    assert [(rows[i].text, rows[i].n_chars) for i in (2, None)] == [("", 0)] * 2
+    assert main_text.main_texts(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("page", [
     '<div class="layout has-sidebar"><p>{}</p></div>', '<div id="search-content"><p>{}</p></div>',
     '<article class="post comments-open"><p>{}</p></article>', '<article class="widget"><p>{}</p></article>',
