@@ -29,8 +29,9 @@ CLASSES = HEAD_CLASSES + 1 + SHAPES
 SYMBOLS = HEAD_WORDS + 1 + SHAPES
 
 WINDOW = 24    # words between updates, through which gradients flow
-STREAMS = 128  # texts read side by side in training
-RATE = 12e-3
+STREAMS = 256  # texts read side by side in training
+RATE = 18e-3
+SCORED_ROWS = 32768  # predictions worked out together
 
 
 def class_of(symbols: np.ndarray) -> np.ndarray:
@@ -71,10 +72,21 @@ class Model:
         """Next state of each text, and what the backward pass needs."""
         own = self.words[inputs]
         past = h @ self.state
-        gates = np.tanh(0.5 * (own[:, :2 * STATE] + past[:, :2 * STATE])) * 0.5 + 0.5
+        gates = own[:, :2 * STATE]
+        gates += past[:, :2 * STATE]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
         keep, reset = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(own[:, 2 * STATE:] + reset * past[:, 2 * STATE:])
-        return new + keep * (h - new), keep, reset, new, past[:, 2 * STATE:]
+        inner = past[:, 2 * STATE:]
+        new = reset * inner
+        new += own[:, 2 * STATE:]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= keep
+        after += new
+        return after, keep, reset, new, inner
 
     def log_chances(self, h: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> np.ndarray:
         """Natural log chance of each target after each state.
@@ -82,39 +94,31 @@ class Model:
         With `slopes`, adds the gradients of their negative mean to it, and
         under "h" those by state.
         """
+        # Rows in order of class, so that each class has a slice of them.
         of = class_of(targets)
-        logits = h @ self.classes + self.class_bias
-        logits -= logits.max(axis=1, keepdims=True)
-        exp = np.exp(logits)
-        total = exp.sum(axis=1)
-        every = np.arange(len(h))
-        out = logits[every, of] - np.log(total)
+        order = np.argsort(of.astype(np.int16), kind="stable")
+        h, of, targets = h[order], of[order], targets[order]
+        cuts = np.searchsorted(of, np.arange(HEAD_CLASSES + 1))
+        logs, g = log_softmax(h, self.classes, self.class_bias, of, slopes is not None)
         if slopes is not None:
-            g = exp / total[:, None]
-            g[every, of] -= 1
             g /= len(h)
             slopes["classes"] += h.T @ g
             slopes["class_bias"] += g.sum(axis=0)
-            slopes["h"] = g @ self.classes.T
-        order = np.argsort(of, kind="stable")
-        cuts = np.searchsorted(of[order], np.arange(HEAD_CLASSES + 1))
-        for c in range(HEAD_CLASSES):
-            rows = order[cuts[c]:cuts[c + 1]]
-            if len(rows):
-                own = h[rows]
-                logits = own @ self.within[c] + self.within_bias[c]
-                logits -= logits.max(axis=1, keepdims=True)
-                exp = np.exp(logits)
-                total = exp.sum(axis=1)
-                place, at = targets[rows] - c * CLASS_WORDS, np.arange(len(rows))
-                out[rows] += logits[at, place] - np.log(total)
+            by_state = g @ self.classes.T
+        for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                more, g = log_softmax(h[a:b], self.within[c], self.within_bias[c], targets[a:b] - c * CLASS_WORDS, slopes is not None)
+                logs[a:b] += more
                 if slopes is not None:
-                    g = exp / total[:, None]
-                    g[at, place] -= 1
                     g /= len(h)
-                    slopes["within"][c] += own.T @ g
+                    slopes["within"][c] += h[a:b].T @ g
                     slopes["within_bias"][c] += g.sum(axis=0)
-                    slopes["h"][rows] += g @ self.within[c].T
+                    by_state[a:b] += g @ self.within[c].T
+        out = np.empty_like(logs)
+        out[order] = logs
+        if slopes is not None:
+            slopes["h"] = np.empty_like(by_state)
+            slopes["h"][order] = by_state
         return out
 
     def score(self, symbols: np.ndarray, first: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -139,7 +143,7 @@ class Model:
                 states.append(h)
                 targets.append(inputs)
                 texts.append(alive)
-                if alive * len(states) > 50_000:
+                if alive * len(states) > SCORED_ROWS:
                     break
             t += 1
             found = self.log_chances(np.concatenate(states), np.concatenate(targets))
@@ -173,25 +177,32 @@ class Model:
             into = {name: getattr(slopes, name) for name in self.SHAPES}
             self.log_chances(np.concatenate(states), targets.ravel(), into)
             by_state = into["h"].reshape(len(inputs), streams, STATE)
+            past, keep, reset, new, inner = map(np.stack, zip(*kept))
+            # Slopes of the three gates' inputs, as factors of those of the state after.
+            to_new = (1 - keep) * (1 - new * new)
+            to_keep = (past - new) * keep * (1 - keep)
+            to_reset = to_new * inner * reset * (1 - reset)
+            to_past = to_new * reset
+            begun = (inputs != END).astype(np.float32)[:, :, None]
             back = np.zeros_like(h)
+            after = np.empty_like(by_state)
             gates = np.empty((len(inputs), streams, 3 * STATE), dtype=np.float32)
             for t in range(len(inputs) - 1, -1, -1):
-                past, keep, reset, new, inner = kept[t]
-                back = back + by_state[t]
+                back = np.add(back, by_state[t], out=after[t])
                 g = gates[t]
-                raw = back * (1 - keep) * (1 - new * new)
-                g[:, :STATE] = back * (past - new) * keep * (1 - keep)
-                g[:, STATE:2 * STATE] = raw * inner * reset * (1 - reset)
-                g[:, 2 * STATE:] = raw * reset
-                slopes.state += past.T @ g
-                back = (back * keep + g @ self.state.T) * (inputs[t] != END)[:, None]
-                g[:, 2 * STATE:] = raw
+                np.multiply(back, to_keep[t], out=g[:, :STATE])
+                np.multiply(back, to_reset[t], out=g[:, STATE:2 * STATE])
+                np.multiply(back, to_past[t], out=g[:, 2 * STATE:])
+                back = (back * keep[t] + g @ self.state.T) * begun[t]
+            gates = gates.reshape(-1, 3 * STATE)
+            slopes.state[:] = past.reshape(-1, STATE).T @ gates
+            gates[:, 2 * STATE:] = (after * to_new).reshape(-1, STATE)
             # Only the inputs' own rows of `words` have slopes, and only they change.
             x = inputs.ravel()
             order = np.argsort(x, kind="stable")
             begins = np.flatnonzero(np.diff(x[order], prepend=-1))
             rows = x[order][begins]
-            by_row = np.add.reduceat(gates.reshape(-1, 3 * STATE)[order], begins)
+            by_row = np.add.reduceat(gates[order], begins)
             scale = min(1.0, 1.0 / (np.sqrt(np.vdot(slopes.rest, slopes.rest) + np.vdot(by_row, by_row)) + 1e-9))
             rate, n = RATE * (1 - 0.8 * n / updates), n + 1
             self.rest -= rate * direction(slopes.rest * scale, first.rest, second.rest, n)
@@ -200,6 +211,26 @@ class Model:
             first.words[rows], second.words[rows] = own_first, own_second
 
 
+def log_softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, at: np.ndarray,
+                slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Natural log chance of choice `at` after each state, and if asked for the
+    slopes of its negative by the choices' inputs."""
+    logits = h @ weights
+    logits += bias
+    # States lie between -1 and 1, which bounds the inputs; `exp` is safe within 80.
+    if not np.abs(weights).sum(axis=0).max() + np.abs(bias).max() < 80:
+        logits -= logits.max(axis=1, keepdims=True)
+    every = np.arange(len(h))
+    chosen = logits[every, at]
+    exp = np.exp(logits, out=logits)
+    total = exp @ np.ones(exp.shape[1], dtype=exp.dtype)
+    if not slopes:
+        return chosen - np.log(total), None
+    exp /= total[:, None]
+    exp[every, at] -= 1
+    return chosen - np.log(total), exp
+
+
 def direction(g: np.ndarray, first: np.ndarray, second: np.ndarray, n: int) -> np.ndarray:
     """Where to go against slopes `g` in update `n`, by running means of them
     and of their squares, which are updated in place."""
