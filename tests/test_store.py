@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans.state import METADATA_COLUMNS, merge_metadata_state
 from ledgerflow.sources import schemas
+from ledgerflow.sources import store as store_module
+from ledgerflow.sources.files import move_all_over
 from ledgerflow.sources.pointer import Pointer
 from ledgerflow.sources.store import FactStore
 from ledgerflow.streaming import jobs
@@ -128,3 +130,22 @@ def test_a_merge_that_stops_before_its_commit_keeps_the_state(spark, monkeypatch
             merge_metadata_state(spark, events(2), path)
     state = merge_metadata_state(spark, events(3), path).collect()
     assert [(r.set_height, r.versions) for r in state] == [(3, 2)]
+
+
+def test_new_rows_are_told_by_short_hashes_and_repeats_exactly(spark, monkeypatch):
+    rows = transfers(spark, range(10))
+    assert store_module.absent(rows, None) is rows  # nothing repeats, so no row is moved
+    for most in (1_000_000, 2):  # few doubtful keys, then too many to send around
+        monkeypatch.setattr(store_module, "DOUBTFUL", most)
+        found = store_module.absent(rows.unionByName(transfers(spark, range(6, 12))), transfers(spark, range(3)))
+        assert sorted(r.block_height for r in found.collect()) == list(range(3, 12))
+
+
+def test_files_get_their_final_names_in_place_of_older_ones(spark):
+    folder = fresh()
+    for name in ("a", "b", "old"):
+        with open(f"{folder}/{name}", "w") as out:
+            out.write(name)
+    move_all_over(spark, [(f"{folder}/a", f"{folder}/old"), (f"{folder}/b", f"{folder}/2021/3/new")])
+    assert open(f"{folder}/old").read() == "a" and open(f"{folder}/2021/3/new").read() == "b"
+    assert not os.path.exists(f"{folder}/a") and not os.path.exists(f"{folder}/b")
