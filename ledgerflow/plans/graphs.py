@@ -73,16 +73,21 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
     `edges` has (src, dst, w); `nodes` has (node).  Stops when the total
-    absolute change of a round is below `tol`.
+    absolute change of a round is below `tol`.  The rounds move every edge and
+    node, so they run on numbers that stand for the nodes.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    n = nodes.count()
+    numbers = nodes.select("node", F.monotonically_increasing_id().alias("id")).checkpoint()  # fixed from here on
+    n = numbers.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     norm = edges.join(out, "src").where(F.col("out") > 0).select(
-        "src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
+        "src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    for end in ("src", "dst"):
+        norm = norm.join(numbers.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("id", end)
+    norm = norm.select("src", "dst", "p").checkpoint()
     has_out = out.where(F.col("out") > 0).select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    base = nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+    base = numbers.join(has_out, "node", "left").select(F.col("id").alias("node"), F.coalesce("has_out", F.lit(False)).alias("has_out"))
     ranks = base.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     dangling_sum = F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))
     dangling = ranks.agg(dangling_sum).first()[0]
@@ -99,7 +104,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
         change, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))), dangling_sum).first()
         ranks = new.drop("old")
         if change < tol:
-            return ranks.select("node", "rank")
+            return ranks.withColumnRenamed("node", "id").join(numbers, "id").select("node", "rank")
     raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
 
 
@@ -107,14 +112,16 @@ def fund_flow_rank(spark: SparkSession, root: str, denom: str = "nhash") -> Data
     """PageRank of accounts over the directed, amount-weighted transfer
     graph of one denom; position 1 is the highest rank, ties by address."""
     ct = Ledger(spark, root).coin_transfer.where(F.col("denom") == denom)
-    nodes = ct.select(F.explode(F.array("sender", "recipient")).alias("node")).where(
+    ensure_checkpoint_dir(spark)
+    # Stored, as nodes and edges are read several times and the transfers are nested in events.
+    moved = ct.groupBy("sender", "recipient").agg(
+        F.sum(F.coalesce(exact_amount("amount"), F.lit(0)).cast("double")).alias("w")).checkpoint()
+    nodes = moved.select(F.explode(F.array("sender", "recipient")).alias("node")).where(
         F.col("node").isNotNull()).distinct()
-    edges = ct.where(F.col("sender").isNotNull() & F.col("recipient").isNotNull()
-                     & (F.col("sender") != F.col("recipient"))).groupBy(
-        F.col("sender").alias("src"), F.col("recipient").alias("dst")).agg(
-        F.sum(F.coalesce(exact_amount("amount"), F.lit(0)).cast("double")).alias("w"))
+    edges = moved.where("sender <> recipient").select(F.col("sender").alias("src"), F.col("recipient").alias("dst"), "w")
     ranks = pagerank(edges, nodes).select(F.col("node").alias("address"), "rank")
-    return ordered_positions(ranks, [F.col("rank").desc(), F.col("address").asc()], "position")
+    # Equal ranks differ in their last digits by the order of summing.
+    return ordered_positions(ranks, [F.round("rank", 12).desc(), F.col("address").asc()], "position")
 
 
 def multi_hop_trace(spark: SparkSession, root: str, source: str = EXCHANGE, denom: str = "nhash",

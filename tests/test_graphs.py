@@ -68,3 +68,16 @@ def test_components_match_union_find(spark):
     v = spark.createDataFrame([(x,) for x in names], "node string")
     got = {row.node: row.label for row in connected_components(e, v).collect()}
     assert got == want
+
+
+def test_rank_rounds_do_not_extract_transfers_again(spark, sf001, monkeypatch):
+    from ledgerflow.plans import graphs as module
+    plans = []
+
+    def watched(edges, nodes):
+        plans.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in (edges, nodes))
+        return nodes.selectExpr("node", "1D AS rank")
+
+    monkeypatch.setattr(module, "pagerank", watched)
+    module.fund_flow_rank(spark, sf001)
+    assert len(plans) == 2 and not any("events" in plan for plan in plans)
