@@ -26,6 +26,7 @@ from ..sources.schemas import NODE_BODY
 from ..sources.store import FactStore
 from .context import Ledger, scratch_dir
 
+UNPAIRED = "result_without_transaction"
 _PARSE_SCHEMA = StructType([*NODE_BODY.fields, StructField("_corrupt", StringType())])
 
 
@@ -134,14 +135,30 @@ def decode_event_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dump_rows(dumps: DataFrame, types: EventTypes = EventTypes()) -> DataFrame:
-    """Events of successful results of valid dumps that a fact table takes, as
-    `staged_rows` has them for delivered transactions; each row brings its
-    block's time.  There are no fees: the format has no fee record."""
-    r = _results(valid_dumps(dumps)).where(F.col("raw").isNotNull() & (F.col("res.code").isNull() | (F.col("res.code") == "0")))
-    ev = r.select("tx_hash", "block_height", "block_time", F.posexplode("res.events").alias("event_index", "ev"))
+    """What node dumps hold, read once: events of successful results that a fact
+    table takes, as `staged_rows` has them for delivered transactions, and
+    under the table `node_dumps` what is held back, with `reason` and `detail`.
+
+    Each row brings its block's time.  There are no fees: the format has no fee
+    record.
+    """
+    p = parse_dumps(dumps).select(
+        F.concat_ws(" ", "dump_id", "file_name").alias("detail"), "reason", F.col("j.height").alias("height"),
+        F.col("j.block.header.time").alias("block_time"),
+        F.coalesce(F.col("j.block.data.txs"), F.array().cast("array<string>")).alias("txs"),
+        F.when(F.col("reason").isNull(), F.col("j.blockResult.txsResults")).alias("results"))
+    r = p.select("*", F.posexplode_outer("results").alias("tx_index", "res")).withColumn("raw", F.try_element_at("txs", F.col("tx_index") + 1))
+    # The first result beyond the transactions speaks for all of its file.
+    r = r.withColumn("reason", F.coalesce("reason", F.when(F.col("tx_index") == F.size("txs"), F.lit(UNPAIRED))))
+    paired = F.col("reason").isNull() & F.col("raw").isNotNull() & (F.col("res.code").isNull() | (F.col("res.code") == "0"))
+    ev = r.select("detail", "reason", "height", "block_time", F.when(paired, F.upper(F.sha2(F.unbase64("raw"), 256))).alias("tx_hash"),
+                  F.posexplode_outer(F.when(paired, F.col("res.events"))).alias("event_index", "ev"))
+    held = F.col("reason").isNotNull()
     return ev.select(
-        table_of("ev.type", types).alias("table"), "tx_hash", "block_height", "block_time", F.xxhash64("tx_hash").alias("row_id"),
-        "event_index", F.col("ev.type").alias("event_type"), clean_attributes(_decoded(F.col("ev.attributes"))).alias("attributes"),
+        F.when(held, F.lit("node_dumps")).otherwise(table_of("ev.type", types)).alias("table"), "tx_hash",
+        F.when(~held, F.col("height").cast("long")).alias("block_height"), "block_time",
+        F.when(~held, F.xxhash64("tx_hash")).alias("row_id"), "event_index", F.col("ev.type").alias("event_type"),
+        clean_attributes(_decoded(F.col("ev.attributes"))).alias("attributes"), "reason", "detail",
     ).where("table IS NOT NULL")
 
 
@@ -151,11 +168,9 @@ def ingest_dumps(dumps: DataFrame, store: FactStore, types: EventTypes = EventTy
     Bad files, results without a transaction and events that no table can take
     go to the rejects and stop nothing else.  Dumps that land again add nothing.
     """
-    files = dump_rejects(dumps).unionByName(unpaired_results(dumps)).select(
-        F.lit("node_dumps").alias("source"), F.lit(None).cast("string").alias("tx_hash"),
-        F.lit(None).cast("bigint").alias("block_height"), F.lit(None).cast("int").alias("event_index"), "reason",
-        F.concat_ws(" ", "dump_id", "file_name").alias("detail"), F.lit(None).cast("bigint").alias("row_id"))
     with staged_aside(store, dump_rows(dumps, types)) as staged:
+        files = staged.where("table = 'node_dumps'").select(
+            F.col("table").alias("source"), "tx_hash", "block_height", "event_index", "reason", "detail", "row_id")
         store_rejects(store, files.unionByName(staged_rejects(staged, types)))
         return {name: store.append_new(name, rows) for name, rows in staged_tables(staged, None, types).items()}
 
@@ -166,7 +181,7 @@ def unpaired_results(dumps: DataFrame) -> DataFrame:
     r = p.select("dump_id", "file_name", F.size("j.block.data.txs").alias("_n"),
                  F.size("j.blockResult.txsResults").alias("_m"))
     return r.where(F.col("_m") > F.coalesce("_n", F.lit(0))).select(
-        "dump_id", "file_name", F.lit("result_without_transaction").alias("reason"))
+        "dump_id", "file_name", F.lit(UNPAIRED).alias("reason"))
 
 
 def node_dump_ingest(spark: SparkSession, root: str) -> DataFrame:

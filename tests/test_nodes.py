@@ -12,6 +12,8 @@ import json
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ledgerflow.functions.fees import EventTypes
 from ledgerflow.plans import nodes
 from ledgerflow.plans.nodes import dump_rejects, transaction_id_rows, valid_dumps
@@ -96,3 +98,22 @@ def test_dumps_fill_every_table_that_comes_from_events(spark):
     reasons = sorted((r.source, r.reason) for r in store.read("rejects").collect())
     assert reasons == [("attributes", "bad_attribute_type"), ("node_dumps", "not_a_json_object"),
                        ("node_dumps", "result_without_transaction"), ("node_dumps", "result_without_transaction")]
+
+
+def test_dumps_are_read_once_for_all_tables_and_rejects(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(body):
+        read.add(1)
+        return body
+
+    raw = base64.b64encode(b"one").decode()
+    results = [{"events": [encoded("transfer", recipient="lx1b", sender="lx1a", amount="5nhash")]}, {"events": []}, {"events": []}]
+    bodies = [dump("2000001", [raw], results), "null", dump("2000002", [], [])]
+    dumps = spark.createDataFrame([(i, f"{i}.json", b, T0) for i, b in enumerate(bodies)], NODE_DUMPS)
+    dumps = dumps.withColumn("body", F.udf(counted, "string").asNondeterministic()("body"))
+    store = FactStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert nodes.ingest_dumps(dumps, store)["coin_transfer"] == 1
+    assert read.value == len(bodies)
+    assert sorted((r.reason, r.detail) for r in store.read("rejects").collect()) == [
+        ("not_a_json_object", "1 1.json"), ("result_without_transaction", "0 0.json")]
