@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.ledger import (
-    attrs_as_map, coin_amount, coin_denom, coin_items, fee_time_text, iso_time_text, row_hash,
+    attrs_as_map, coin_amount, coin_denom, coin_items, fee_time_text, iso_time_text, packed_hex, row_hash,
+    unpacked_hex,
 )
 
 
@@ -59,3 +60,11 @@ def test_attribute_map_last_wins(spark):
     df = spark.createDataFrame([([("k", "1", None), ("j", None, True), ("k", "2", None), (None, "x", None)],)],
                                "a array<struct<key:string,value:string,index:boolean>>")
     assert df.select(attrs_as_map("a")).first()[0] == {"k": "2", "j": None}
+
+
+@pytest.mark.parametrize("text,size", [
+    ("0A" * 32, 33), ("0a" * 32, 65), ("A", 2), ("", 1), ("h\u00e9x", 5), ("00", 2), (None, None),
+])
+def test_hashes_are_moved_as_bytes_and_come_back_as_they_were(spark, text, size):
+    assert one(spark, text, lambda c: F.octet_length(packed_hex(c))) == size
+    assert one(spark, text, lambda c: unpacked_hex(packed_hex(c))) == text
