@@ -141,6 +141,13 @@ def test_new_rows_are_told_by_short_hashes_and_repeats_exactly(spark, monkeypatc
         assert sorted(r.block_height for r in found.collect()) == list(range(3, 12))
 
 
+def test_copies_within_a_block_go_before_rows_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "insert_if_absent", None)  # the exact look moves rows; nothing is in doubt here
+    store = FactStore(spark, fresh())
+    rows = transfers(spark, range(10))
+    assert store.append_new("coin_transfer", rows.unionByName(rows)) == 10
+
+
 def test_files_get_their_final_names_in_place_of_older_ones(spark):
     folder = fresh()
     for name in ("a", "b", "old"):
