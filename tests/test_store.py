@@ -59,6 +59,19 @@ def test_compaction_changes_files_but_no_row(spark):
     assert all(os.path.isdir(path) for path in store.replaced_folders("coin_transfer"))
 
 
+def test_compaction_opens_no_file_to_learn_its_size(spark, monkeypatch):
+    store = FactStore(spark, fresh())
+    dated = transfers(spark, range(6))
+    undated = transfers(spark, range(6, 9)).withColumn("block_timestamp", F.lit(None).cast("timestamp"))
+    store.append_new("coin_transfer", dated.unionByName(undated))
+    store.append_new("coin_transfer", undated.withColumn("hash", F.concat("hash", F.lit("-again"))))
+    read, opened = FactStore._rows, []
+    monkeypatch.setattr(FactStore, "_rows", lambda self, name, folders: opened.append(folders) or read(self, name, folders))
+    report = {r.block_date and r.block_date.day: tuple(r)[1:] for r in store.compact("coin_transfer").collect()}
+    assert report == {1: (3, 1, 1), 2: (3, 1, 1), None: (6, 2, 1)}
+    assert [len(folders) for folders in opened] == [2, 3]  # what is merged, and what is counted afterwards
+
+
 def test_a_compaction_that_breaks_off_leaves_every_row_once(spark, monkeypatch):
     store = filled(spark)
     before = content(store)
